@@ -8,13 +8,19 @@ write tables publish them under the session's warehouse folder (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.decode import SERVICE_LEVELS
 from .operators import context, impact, joins, labels, reports, tfidf, trends
 from .operators.indexing import sequential_index
-from .plans import load
+from .model import priors
+from .model.features import request_features
+from .model.forward import forward
+from .model.layout import feature_names, read_layout
+from .plans import failures, load
+from .plans import model as model_plans
+from .sources import blocklog
 from .sources.ingest import TYPERS, kept
 from .sources.readers import read_table
 from .sources.store import Warehouse
@@ -293,3 +299,140 @@ def user_onehot(spark: SparkSession, root: str) -> DataFrame:
     req = typed_table(spark, root, "requests")
     return req.select("request_id", "username").join(user_index(spark, root), "username", "inner").select(
         "request_id", "idx", F.lit(1.0).alias("value"))
+
+
+# ------------------------------------------------------------------ block logs
+
+def parse_block_logs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per field of every record in the text exports."""
+    return blocklog.parse_bodies(read_table(spark, root, "log_exports"))
+
+
+def export_block_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every typed row as a labelled-line record, written as one text folder per source."""
+    src = Sources(spark, root)
+    blocks = blocklog.format_all({
+        "errors": src.errors, "requests": src.requests, "activity": src.activity,
+        "invoices": src.invoices, "expenses": src.expenses, "users": src.users,
+    })
+    wh = Warehouse.for_source(spark, root)
+    wh.publish({"block_exports": blocks})
+    written = wh.read("block_exports")
+    blocklog.write_blocks(written, f"{wh.root}/block_text")
+    return written
+
+
+# ---------------------------------------------------------------- the model
+
+def _model_tables(spark: SparkSession, root: str):
+    src = Sources(spark, root)
+    return src.requests, src.errors, src.activity, src.invoices, src.users
+
+
+def _saved_model(spark: SparkSession, root: str):
+    return read_table(spark, root, "model_encoders"), read_table(spark, root, "model_weights")
+
+
+def fit_model_encoders(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a new model's encoders and write them to the model folder."""
+    enc = model_plans.fit_encoders(*_model_tables(spark, root))
+    wh = Warehouse.for_source(spark, root)
+    wh.publish({"fitted_encoders": enc})
+    return wh.read("fitted_encoders")
+
+
+def training_features(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse input vectors of every training request, with freshly fitted encoders."""
+    req, err, act, inv, users = _model_tables(spark, root)
+    enc = model_plans.fit_encoders(req, err, act, inv, users).checkpoint()
+    layout = read_layout(enc)
+    return request_features(req, enc, layout, labels.error_users(err))
+
+
+def scoring_features(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse input vectors of incoming requests, with the saved encoders."""
+    enc, _ = _saved_model(spark, root)
+    ok = model_plans.scoring_inputs(read_table(spark, root, "incoming_requests")).where(F.col("status") == "ok")
+    feats, _, _ = model_plans.score_features(spark, ok, enc, labels.error_users(typed_table(spark, root, "errors")))
+    return feats
+
+
+def cold_prior(spark: SparkSession, root: str) -> DataFrame:
+    """First-fit prior: mean 0, sd 1 for every parameter of the fitted layout."""
+    enc = model_plans.fit_encoders(*_model_tables(spark, root)).checkpoint()
+    return priors.cold_prior(spark, read_layout(enc))
+
+
+def warm_prior(spark: SparkSession, root: str) -> DataFrame:
+    """Refit prior: saved point weights as means, matched by input name."""
+    enc = model_plans.fit_encoders(*_model_tables(spark, root)).checkpoint()
+    layout = read_layout(enc)
+    _, saved = _saved_model(spark, root)
+    return priors.warm_prior(priors.cold_prior(spark, layout), saved, feature_names(spark, enc, layout))
+
+
+def _incoming_ok(spark: SparkSession, root: str) -> DataFrame:
+    return model_plans.scoring_inputs(read_table(spark, root, "incoming_requests")).where(F.col("status") == "ok")
+
+
+def expected_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily errors of each incoming request under the saved point weights."""
+    enc, weights = _saved_model(spark, root)
+    ok = _incoming_ok(spark, root)
+    feats, layout, names = model_plans.score_features(
+        spark, ok, enc, labels.error_users(typed_table(spark, root, "errors")))
+    return forward(ok, feats, weights.where(F.col("draw") == 0), names, layout).select("request_id", "eta", "rate")
+
+
+def training_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Poisson log-likelihood of every request's daily label under the saved point weights."""
+    enc, weights = _saved_model(spark, root)
+    req, err = _typed(spark, root, "requests", "errors")
+    return model_plans.loglik_under(spark, req, err, enc, weights)
+
+
+def posterior_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Expected errors of each incoming request under every saved posterior draw."""
+    enc, weights = _saved_model(spark, root)
+    return model_plans.posterior_rates(spark, _incoming_ok(spark, root), enc, weights,
+                                       labels.error_users(typed_table(spark, root, "errors")))
+
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    enc, weights = _saved_model(spark, root)
+    return model_plans.score_requests(spark, read_table(spark, root, "incoming_requests"), enc, weights,
+                                      labels.error_users(typed_table(spark, root, "errors")))
+
+
+def score_incoming_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Posterior mean, 90% interval and chance of an error for every incoming request.
+
+    The scores are written as a table and failed requests are recorded once.
+    """
+    wh = Warehouse.for_source(spark, root)
+    wh.publish({"scores": _scores(spark, root)})
+    scores = wh.read("scores")
+    failures.record(spark, wh, scores)
+    return scores
+
+
+def record_scoring_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Append one error row per request that could not be scored, never twice."""
+    wh = Warehouse.for_source(spark, root)
+    return failures.record(spark, wh, _scores(spark, root))
+
+
+def high_risk_requests(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The n scored incoming requests most likely to come with errors."""
+    scores = _scores(spark, root).where(F.col("status") == "ok")
+    incoming = read_table(spark, root, "incoming_requests").select("request_id", "username", "request_text")
+    order = [F.col("p_error").desc(), F.col("mean_rate").desc(), F.col("request_id").asc()]
+    top = scores.join(incoming, "request_id").orderBy(*order).limit(n)
+    # The window sees at most n rows.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "request_id", "username", "request_text", "p_error", "mean_rate")
+
+
+def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of the expected rate of incoming requests."""
+    return reports.approx_quantiles(expected_errors(spark, root), "rate")
