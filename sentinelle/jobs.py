@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from .functions.decode import SERVICE_LEVELS
 from .operators import context, impact, joins, labels, reports, tfidf, trends
 from .operators.indexing import sequential_index
+from .functions.model_math import log_factorial
+from .model import fit as fitting
 from .model import priors
 from .model.features import request_features
 from .model.forward import forward
-from .model.layout import feature_names, read_layout
-from .plans import failures, load
+from .model.layout import feature_names, load_encoders, read_layout
+from .model.store import WEIGHT_SCHEMA
+from .plans import analysis, failures, load
 from .plans import model as model_plans
 from .sources import blocklog
 from .sources.ingest import TYPERS, kept
-from .sources.readers import read_table
+from .sources.readers import read_table, table_path
 from .sources.store import Warehouse
 from .sources.tables import Sources, typed_table
 
@@ -436,3 +439,101 @@ def high_risk_requests(spark: SparkSession, root: str, n: int = 100) -> DataFram
 def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of the expected rate of incoming requests."""
     return reports.approx_quantiles(expected_errors(spark, root), "rate")
+
+
+# ------------------------------------------------------------------- training
+
+def _training_set(spark: SparkSession, root: str, before=None):
+    req, err, act, inv, users = _model_tables(spark, root)
+    if before is not None:
+        req, err, act, inv = (t.where(F.col("ts") < F.lit(before)) for t in (req, err, act, inv))
+    return model_plans.training_set(spark, req, err, act, inv, users)
+
+
+def fit_posterior_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Most probable weights under the cold prior, one row per parameter."""
+    ts = _training_set(spark, root)
+    theta, _, _, _ = fitting.fit_mode(spark, ts.packed, ts.layout, model_plans.cold(spark, ts))
+    return model_plans.mode_table(spark, ts, theta)
+
+
+def laplace_posterior_draws(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
+    """Posterior weight draws around the mode, from a last-layer Laplace approximation."""
+    ts = _training_set(spark, root)
+    weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
+    return weights
+
+
+def train_risk_model(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
+    """Fit the model on the typed logs and save encoders, point weights and draws together."""
+    ts = _training_set(spark, root)
+    weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
+    wh = Warehouse.for_source(spark, root)
+    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
+    return wh.read("model_weights")
+
+
+def retrain_warm_start(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
+    """Refit from the saved model: grown vocabulary, warm prior, new model saved together."""
+    saved_enc = load_encoders(spark, table_path(root, "model_encoders"))
+    saved_weights = spark.read.schema(WEIGHT_SCHEMA).parquet(table_path(root, "model_weights"))
+    # Read the saved prior once, before fitting.
+    saved_weights = saved_weights.checkpoint()
+    if saved_enc.limit(1).count() == 0 or saved_weights.limit(1).count() == 0:
+        raise FileNotFoundError("the saved model is empty")
+    ts = _training_set(spark, root)
+    prior = model_plans.warm(spark, ts, saved_weights)
+    weights, *_ = model_plans.fit_model(spark, ts, prior, draws=draws)
+    wh = Warehouse.for_source(spark, root)
+    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
+    return wh.read("model_weights")
+
+
+def evaluate_risk_model(spark: SparkSession, root: str, cut: str = "2025-04-01 00:00:00",
+                        draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
+    """Train before ``cut``; Poisson log-likelihood of later requests vs a constant rate."""
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    req, err, act, inv, users = _model_tables(spark, root)
+    ts = _training_set(spark, root, before=cut_ts)
+    weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
+    test = req.where(F.col("ts") >= cut_ts)
+    test_labels = labels.daily_error_labels(test, err)
+    rates = model_plans.posterior_rates(spark, test, ts.encoders, weights,
+                                        labels.error_users(err.where(F.col("ts") < cut_ts)))
+    mean_rate = rates.groupBy("request_id").agg(F.avg("rate").alias("m"))
+    m_train = ts.labels.agg(F.avg(F.col("daily_errors").cast("double")).alias("m_train"))
+    y = F.col("daily_errors")
+    lf = log_factorial(y)
+    scored = test_labels.join(mean_rate, "request_id", "left").crossJoin(F.broadcast(m_train))
+    n_train = ts.labels.agg(F.count(F.lit(1)).alias("n_train"))
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(y * F.log("m_train") - F.col("m_train") - lf).alias("baseline_loglik"),
+        F.avg(y * F.log("m") - F.col("m") - lf).alias("model_loglik"),
+    ).crossJoin(n_train).select("n_train", "n_test", "baseline_loglik", "model_loglik")
+
+
+# ------------------------------------------------------------ end-to-end runs
+
+def correlation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis stage as ten named figures; trend and impact tables are written."""
+    return analysis.correlation_report(spark, Sources(spark, root), Warehouse.for_source(spark, root))
+
+
+def full_risk_run(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
+    """Load, analyse, train, save, score incoming requests and record failures."""
+    wh = Warehouse.for_source(spark, root)
+    load.ingest(spark, root, ALL_SOURCES, wh)
+    typed = {n: load.read_typed(wh, n) for n in ("errors", "requests", "activity", "invoices", "expenses", "users")}
+    analysis.correlation_report(spark, analysis.Typed(typed), wh)
+    ts = model_plans.training_set(spark, typed["requests"], typed["errors"], typed["activity"],
+                                  typed["invoices"], typed["users"])
+    weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
+    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
+    enc, w = wh.read("model_encoders"), wh.read("model_weights")
+    scores = model_plans.score_requests(spark, read_table(spark, root, "incoming_requests"), enc, w,
+                                        labels.error_users(typed["errors"]))
+    wh.publish({"scores": scores})
+    out = wh.read("scores")
+    failures.record(spark, wh, out)
+    return out

@@ -62,7 +62,9 @@ def training_set(spark: SparkSession, requests: DataFrame, errors: DataFrame, ac
     names = feature_names(spark, encoders, layout)
     feats = request_features(requests, encoders, layout, labels.error_users(errors))
     day_labels = labels.daily_error_labels(requests, errors)
-    packed = fitting.pack_training(feats, day_labels).checkpoint()
+    # Checkpointed to cut the feature lineage, then kept in memory for the
+    # optimiser, which reads it once per evaluation.
+    packed = fitting.pack_training(feats, day_labels).checkpoint().persist()
     return TrainingSet(encoders, layout, names, feats, day_labels, packed)
 
 
@@ -115,7 +117,7 @@ def failure_rows(scores: DataFrame, run_ts, service_account: str = SERVICE_ACCOU
 
 
 def fit_model(spark: SparkSession, ts: TrainingSet, prior: DataFrame, draws: int = DEFAULT_DRAWS,
-              seed: int = 0, max_iter: int = 300):
+              seed: int = 0, max_iter: int = 100):
     """Posterior mode plus ``draws`` last-layer Laplace draws, as a weight table."""
     theta, logpost, grad, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior, seed=seed, max_iter=max_iter)
     _, prior_sd = fitting.prior_vectors(prior, ts.layout)
