@@ -28,6 +28,7 @@ from .sources.ingest import TYPERS, kept
 from .sources.readers import read_table, table_path
 from .sources.store import Warehouse
 from .sources.tables import Sources, typed_table
+from .streaming import jobs as stream_jobs
 
 ALL_SOURCES = ["error_log", "request_log", "activity_log", "invoices", "expenses", "user_accounts"]
 
@@ -537,3 +538,30 @@ def full_risk_run(spark: SparkSession, root: str, draws: int = model_plans.DEFAU
     out = wh.read("scores")
     failures.record(spark, wh, out)
     return out
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_ingest_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """The error log ingested as a stream, exactly once, resuming from its checkpoint."""
+    return stream_jobs.ingest_error_log_stream(spark, root)
+
+
+def stream_request_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second request/error pair counts kept current from two streams."""
+    return stream_jobs.request_error_trend_stream(spark, root)
+
+
+def stream_daily_error_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per calendar day kept current as errors arrive."""
+    return stream_jobs.daily_error_counts_stream(spark, root)
+
+
+def stream_error_users(spark: SparkSession, root: str) -> DataFrame:
+    """First error time and error count per user, kept current."""
+    return stream_jobs.error_users_stream(spark, root)
+
+
+def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming requests scored as they arrive, each exactly once."""
+    return stream_jobs.score_requests_stream(spark, root)
