@@ -8,6 +8,8 @@ write tables publish them under the session's warehouse folder (see
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from .sources import blocklog
 from .sources.ingest import TYPERS, kept
 from .sources.readers import read_table, table_path
 from .sources.store import Warehouse
+from .session import configure
 from .sources.tables import Sources, typed_table
 from .streaming import jobs as stream_jobs
 
@@ -565,3 +568,19 @@ def stream_error_users(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Incoming requests scored as they arrive, each exactly once."""
     return stream_jobs.score_requests_stream(spark, root)
+
+
+def _with_settings(fn):
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
+# Every public job applies the session settings it relies on (UTC, adaptive
+# execution, dynamic partition overwrite) before building its plan.
+for _name, _fn in list(globals().items()):
+    if callable(_fn) and getattr(_fn, "__module__", None) == __name__ and not _name.startswith("_"):
+        globals()[_name] = _with_settings(_fn)
