@@ -430,10 +430,16 @@ def record_scoring_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_risk_requests(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    """The n scored incoming requests most likely to come with errors."""
+    """The n scored incoming requests most likely to come with errors.
+
+    Ranked by p_error, then mean_rate, then request id.  p_error is compared to
+    12 decimals and mean_rate to 9: values closer than that differ only by
+    floating-point rounding (identical requests, or p_error next to 1.0 on busy
+    days) and count as ties.
+    """
     scores = _scores(spark, root).where(F.col("status") == "ok")
     incoming = read_table(spark, root, "incoming_requests").select("request_id", "username", "request_text")
-    order = [F.col("p_error").desc(), F.col("mean_rate").desc(), F.col("request_id").asc()]
+    order = [F.round("p_error", 12).desc(), F.round("mean_rate", 9).desc(), F.col("request_id").asc()]
     top = scores.join(incoming, "request_id").orderBy(*order).limit(n)
     # The window sees at most n rows.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

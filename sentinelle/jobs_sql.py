@@ -278,3 +278,124 @@ STREAM_DAILY_ERROR_COUNTS = _with("SELECT CAST(ts AS DATE) AS day, count(*) AS e
 STREAM_ERROR_USERS = _with("""
 SELECT username, min(ts) AS first_error_ts, count(*) AS error_count FROM errors
 WHERE username IS NOT NULL GROUP BY 1""")
+
+
+def _features(requests: str, encoders: str = "model_encoders") -> str:
+    """CTEs turning the typed requests named ``requests`` into ``feat`` rows with the given encoders."""
+    return f"""
+enc AS (SELECT * FROM {encoders}),
+sizes AS (SELECT count(*) FILTER (kind = 'term') AS v, count(*) FILTER (kind = 'user') AS u FROM enc),
+stats AS (SELECT max(value) FILTER (name = 'trend_act_mean') AS act, max(value) FILTER (name = 'trend_req_mean') AS req
+          FROM enc WHERE kind = 'stat'),
+terms AS (SELECT name AS term, idx, value AS idf FROM enc WHERE kind = 'term'),
+tcounts AS (SELECT request_id, term, count(*) AS c
+            FROM (SELECT request_id, unnest({_tokens('text')}) AS term FROM {requests}) GROUP BY ALL),
+tw AS (SELECT request_id, idx, c * idf AS r FROM tcounts JOIN terms USING (term)),
+feat_all AS (
+  SELECT request_id, idx AS feature, r / sqrt(sum(r * r) OVER (PARTITION BY request_id)) AS value FROM tw
+  UNION ALL SELECT q.request_id, sizes.v + e.idx, 1.0 FROM {requests} q JOIN enc e ON e.kind = 'user' AND e.name = q.username, sizes
+  UNION ALL SELECT request_id, sizes.v + sizes.u, CAST(hour(ts) AS DOUBLE) FROM {requests}, sizes
+  UNION ALL SELECT request_id, sizes.v + sizes.u + 1, 1.0 FROM {requests}, sizes
+            WHERE username IN (SELECT username FROM errors WHERE username IS NOT NULL)
+  UNION ALL SELECT request_id, sizes.v + sizes.u + 2, coalesce(stats.act, 0) FROM {requests}, sizes, stats
+  UNION ALL SELECT request_id, sizes.v + sizes.u + 3, coalesce(stats.req, 0) FROM {requests}, sizes, stats),
+feat AS (SELECT request_id, CAST(feature AS INTEGER) AS feature, value FROM feat_all WHERE value <> 0),
+names AS (
+  SELECT idx AS feature, kind, name FROM enc WHERE kind = 'term'
+  UNION ALL SELECT sizes.v + idx, kind, name FROM enc, sizes WHERE kind = 'user'
+  UNION ALL SELECT sizes.v + sizes.u + d.k, 'dense', d.name FROM sizes,
+    (VALUES (0, 'hour'), (1, 'user_has_errors'), (2, 'trend_act'), (3, 'trend_req')) d(k, name))"""
+
+
+def _rates(requests: str, draws: str) -> str:
+    """CTEs computing ``rates(request_id, draw, eta, rate)`` for the draws selected by ``draws``."""
+    return _features(requests) + f""",
+wts AS (SELECT * FROM model_weights WHERE {draws}),
+dr AS (SELECT DISTINCT draw FROM wts),
+w1 AS (SELECT w.draw, w.unit, n.feature, max(w.value) AS w FROM wts w JOIN names n ON w.kind = n.kind AND w.name = n.name
+       WHERE w.param = 'w1' GROUP BY ALL),
+sums AS (SELECT f.request_id, w1.draw, w1.unit, sum(f.value * w1.w) AS s FROM feat f JOIN w1 ON f.feature = w1.feature
+         GROUP BY ALL),
+grid AS (SELECT q.request_id, dr.draw, u.unit FROM {requests} q, dr, range(10) u(unit)),
+hidden AS (
+  SELECT g.request_id, g.draw, g.unit,
+         greatest(coalesce(s.s, 0) + coalesce((SELECT max(value) FROM wts b WHERE b.param = 'b1' AND b.draw = g.draw AND b.unit = g.unit), 0), 0) AS h,
+         coalesce((SELECT max(value) FROM wts b WHERE b.param = 'w2' AND b.draw = g.draw AND b.unit = g.unit), 0) AS w2
+  FROM grid g LEFT JOIN sums s ON s.request_id = g.request_id AND s.draw = g.draw AND s.unit = g.unit),
+rates AS (
+  SELECT request_id, draw,
+         least(coalesce((SELECT max(value) FROM wts b WHERE b.param = 'b2' AND b.draw = h.draw), 0) + sum(w2 * h), 89) AS eta
+  FROM hidden h GROUP BY request_id, draw)"""
+
+
+_INCOMING = f"""
+incoming AS (SELECT request_id, {_name('username')} AS username, request_text AS text,
+                    {_day_time('submitted_at', '-')} AS ts FROM incoming_requests),
+ok AS (SELECT * FROM incoming WHERE ts IS NOT NULL)"""
+
+SCORING_FEATURES = _with("," + _INCOMING + "," + _features("ok") + "\nSELECT * FROM feat")
+EXPECTED_ERRORS = _with("," + _INCOMING + "," + _rates("ok", "draw = 0")
+                        + "\nSELECT request_id, eta, exp(eta) AS rate FROM rates")
+POSTERIOR_RATES = _with("," + _INCOMING + "," + _rates("ok", "draw > 0")
+                        + "\nSELECT request_id, CAST(draw AS INTEGER) AS draw, exp(eta) AS rate FROM rates")
+_SCORES = """
+SELECT i.request_id, CASE WHEN i.ts IS NULL THEN 'bad_date' ELSE 'ok' END AS status,
+       s.mean_rate, s.p05, s.p95, s.p_error
+FROM incoming i LEFT JOIN (
+  SELECT request_id, avg(exp(eta)) AS mean_rate, quantile_cont(exp(eta), 0.05) AS p05,
+         quantile_cont(exp(eta), 0.95) AS p95, avg(1 - exp(-exp(eta))) AS p_error
+  FROM rates GROUP BY request_id) s ON s.request_id = i.request_id"""
+SCORE_INCOMING_REQUESTS = _with("," + _INCOMING + "," + _rates("ok", "draw > 0") + _SCORES)
+STREAM_SCORE_REQUESTS = SCORE_INCOMING_REQUESTS
+HIGH_RISK_REQUESTS = _with("," + _INCOMING + "," + _rates("ok", "draw > 0") + f""",
+scores AS ({_SCORES})
+SELECT CAST(row_number() OVER (ORDER BY round(s.p_error, 12) DESC, round(s.mean_rate, 9) DESC, s.request_id) AS INTEGER) AS rank,
+       s.request_id, r.username, r.request_text, s.p_error, s.mean_rate
+FROM scores s JOIN incoming_requests r ON r.request_id = s.request_id
+WHERE s.status = 'ok' ORDER BY rank LIMIT 100""")
+TRAINING_LOG_LIKELIHOOD = _with("," + _rates("requests", "draw = 0") + """,
+lab AS (SELECT r.request_id, coalesce(d.n, 0) AS y FROM requests r
+        LEFT JOIN (SELECT CAST(ts AS DATE) AS day, count(*) AS n FROM errors GROUP BY 1) d ON CAST(r.ts AS DATE) = d.day)
+SELECT count(*) AS n, sum(y * eta - exp(eta) - lgamma(y + 1)) AS loglik FROM rates JOIN lab USING (request_id)""")
+
+_FITTED = "," + _tfidf("requests", "request_id", "text", True) + f""",
+fitted AS (
+  SELECT 'term' AS kind, term AS name, idx, idf AS value FROM vocab
+  UNION ALL SELECT 'user', username, CAST(row_number() OVER (ORDER BY username) - 1 AS INTEGER), NULL
+            FROM (SELECT DISTINCT username FROM users WHERE username IS NOT NULL)
+  UNION ALL SELECT 'stat', 'trend_act_mean', 0,
+            coalesce((SELECT avg(pair_count) FROM ({_trend('activity', 'errors')})), 0)
+  UNION ALL SELECT 'stat', 'trend_req_mean', 1,
+            coalesce((SELECT avg(pair_count) FROM ({_trend('requests', 'errors')})), 0))"""
+
+FIT_MODEL_ENCODERS = _with(_FITTED + "\nSELECT kind, name, CAST(idx AS INTEGER) AS idx, value FROM fitted")
+TRAINING_FEATURES = _with(_FITTED + "," + _features("requests", "fitted") + "\nSELECT * FROM feat")
+_PRIOR_ROWS = """
+d AS (SELECT count(*) FILTER (kind IN ('term', 'user')) + 4 AS n FROM fitted),
+cold AS (
+  SELECT 'w1' AS param, CAST(u.unit AS INTEGER) AS unit, CAST(f.feature AS INTEGER) AS feature
+  FROM range(10) u(unit), d, range(d.n) f(feature)
+  UNION ALL SELECT p.param, CAST(u.unit AS INTEGER), NULL FROM (VALUES ('b1'), ('w2')) p(param), range(10) u(unit)
+  UNION ALL SELECT 'b2', NULL, NULL)"""
+COLD_PRIOR = _with(_FITTED + "," + _PRIOR_ROWS + "\nSELECT param, unit, feature, 0.0::DOUBLE AS mean, 1.0::DOUBLE AS sd FROM cold")
+WARM_PRIOR = _with(_FITTED + "," + _features("requests", "fitted") + "," + _PRIOR_ROWS + """,
+saved AS (SELECT * FROM model_weights WHERE draw = 0)
+SELECT c.param, c.unit, c.feature,
+       coalesce(CASE WHEN c.param = 'w1' THEN
+                  (SELECT max(s.value) FROM saved s JOIN names n ON s.kind = n.kind AND s.name = n.name
+                   WHERE s.param = 'w1' AND s.unit = c.unit AND n.feature = c.feature)
+                ELSE (SELECT max(s.value) FROM saved s WHERE s.param = c.param AND s.unit IS NOT DISTINCT FROM c.unit)
+                END, 0.0) AS mean,
+       1.0::DOUBLE AS sd
+FROM cold c""")
+CORRELATION_REPORT = _with(f"""
+SELECT 'errors_with_users_rows' AS metric, CAST((SELECT count(*) FROM errors e JOIN users u USING (username)) AS DOUBLE) AS value
+UNION ALL SELECT 'requests_with_users_rows', (SELECT count(*) FROM requests r JOIN users u USING (username))
+UNION ALL SELECT 'activity_with_users_rows', (SELECT count(*) FROM activity a JOIN users u USING (username))
+UNION ALL SELECT 'invoices_with_users_rows', (SELECT count(*) FROM invoices_typed i JOIN users u USING (username))
+UNION ALL SELECT 'request_error_pairs', (SELECT coalesce(sum(pair_count), 0) FROM ({_trend('requests', 'errors')}))
+UNION ALL SELECT 'activity_error_pairs', (SELECT coalesce(sum(pair_count), 0) FROM ({_trend('activity', 'errors')}))
+UNION ALL SELECT 'activity_invoice_pairs', (SELECT coalesce(sum(pair_count), 0) FROM ({_trend('activity', 'invoices_typed')}))
+UNION ALL SELECT 'request_trend_mean', (SELECT avg(pair_count) FROM ({_trend('requests', 'errors')}))
+UNION ALL SELECT 'activity_trend_mean', (SELECT avg(pair_count) FROM ({_trend('activity', 'errors')}))
+UNION ALL SELECT 'activity_invoice_trend_mean', (SELECT avg(pair_count) FROM ({_trend('activity', 'invoices_typed')}))""")
