@@ -107,5 +107,5 @@ def write_blocks(blocks: DataFrame, path: str) -> None:
 
 def read_block_files(spark: SparkSession, path: str) -> DataFrame:
     """(file, source, body) for block files written by ``write_blocks``: one row per file."""
-    df = spark.read.option("wholetext", "true").text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(F.input_file_name().alias("file"), "source", F.col("value").alias("body"))
