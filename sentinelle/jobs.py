@@ -44,8 +44,8 @@ def _typed(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def _ingest_one(spark: SparkSession, root: str, raw_name: str, typed_name: str) -> DataFrame:
     wh = Warehouse.for_source(spark, root)
-    load.ingest(spark, root, [raw_name], wh)
-    return load.read_typed(wh, typed_name)
+    run = load.ingest(spark, root, [raw_name], wh)
+    return load.read_typed(wh, typed_name, run)
 
 
 def ingest_error_log(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +81,8 @@ def ingest_user_accounts(spark: SparkSession, root: str) -> DataFrame:
 def load_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """Type and publish all six sources together; rows read, kept and quarantined per table."""
     wh = Warehouse.for_source(spark, root)
-    load.ingest(spark, root, ALL_SOURCES, wh)
-    return load.load_summary(wh, ALL_SOURCES)
+    run = load.ingest(spark, root, ALL_SOURCES, wh)
+    return load.load_summary(wh, ALL_SOURCES, run)
 
 
 def latest_activity(spark: SparkSession, root: str, n: int = 10_000) -> DataFrame:
@@ -117,8 +117,7 @@ def invoices_with_users(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_pairs(spark: SparkSession, root: str, name: str, pairs: DataFrame) -> DataFrame:
     wh = Warehouse.for_source(spark, root)
-    wh.publish({name: pairs})
-    return wh.read(name)
+    return wh.read(name, wh.publish({name: pairs}))
 
 
 def request_error_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -323,8 +322,7 @@ def export_block_logs(spark: SparkSession, root: str) -> DataFrame:
         "invoices": src.invoices, "expenses": src.expenses, "users": src.users,
     })
     wh = Warehouse.for_source(spark, root)
-    wh.publish({"block_exports": blocks})
-    written = wh.read("block_exports")
+    written = wh.read("block_exports", wh.publish({"block_exports": blocks}))
     blocklog.write_blocks(written, f"{wh.root}/block_text")
     return written
 
@@ -344,8 +342,7 @@ def fit_model_encoders(spark: SparkSession, root: str) -> DataFrame:
     """Fit a new model's encoders and write them to the model folder."""
     enc = model_plans.fit_encoders(*_model_tables(spark, root))
     wh = Warehouse.for_source(spark, root)
-    wh.publish({"fitted_encoders": enc})
-    return wh.read("fitted_encoders")
+    return wh.read("fitted_encoders", wh.publish({"fitted_encoders": enc}))
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
@@ -417,8 +414,7 @@ def score_incoming_requests(spark: SparkSession, root: str) -> DataFrame:
     The scores are written as a table and failed requests are recorded once.
     """
     wh = Warehouse.for_source(spark, root)
-    wh.publish({"scores": _scores(spark, root)})
-    scores = wh.read("scores")
+    scores = wh.read("scores", wh.publish({"scores": _scores(spark, root)}))
     failures.record(spark, wh, scores)
     return scores
 
@@ -479,8 +475,7 @@ def train_risk_model(spark: SparkSession, root: str, draws: int = model_plans.DE
     ts = _training_set(spark, root)
     weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
     wh = Warehouse.for_source(spark, root)
-    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
-    return wh.read("model_weights")
+    return wh.read("model_weights", wh.publish({"model_encoders": ts.encoders, "model_weights": weights}))
 
 
 def retrain_warm_start(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
@@ -495,8 +490,7 @@ def retrain_warm_start(spark: SparkSession, root: str, draws: int = model_plans.
     prior = model_plans.warm(spark, ts, saved_weights)
     weights, *_ = model_plans.fit_model(spark, ts, prior, draws=draws)
     wh = Warehouse.for_source(spark, root)
-    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
-    return wh.read("model_weights")
+    return wh.read("model_weights", wh.publish({"model_encoders": ts.encoders, "model_weights": weights}))
 
 
 def evaluate_risk_model(spark: SparkSession, root: str, cut: str = "2025-04-01 00:00:00",
@@ -533,18 +527,17 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
 def full_risk_run(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
     """Load, analyse, train, save, score incoming requests and record failures."""
     wh = Warehouse.for_source(spark, root)
-    load.ingest(spark, root, ALL_SOURCES, wh)
-    typed = {n: load.read_typed(wh, n) for n in ("errors", "requests", "activity", "invoices", "expenses", "users")}
+    run = load.ingest(spark, root, ALL_SOURCES, wh)
+    typed = {n: load.read_typed(wh, n, run) for n in ("errors", "requests", "activity", "invoices", "expenses", "users")}
     analysis.correlation_report(spark, analysis.Typed(typed), wh)
     ts = model_plans.training_set(spark, typed["requests"], typed["errors"], typed["activity"],
                                   typed["invoices"], typed["users"])
     weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
-    wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
-    enc, w = wh.read("model_encoders"), wh.read("model_weights")
+    model_run = wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
+    enc, w = wh.read("model_encoders", model_run), wh.read("model_weights", model_run)
     scores = model_plans.score_requests(spark, read_table(spark, root, "incoming_requests"), enc, w,
                                         labels.error_users(typed["errors"]))
-    wh.publish({"scores": scores})
-    out = wh.read("scores")
+    out = wh.read("scores", wh.publish({"scores": scores}))
     failures.record(spark, wh, out)
     return out
 

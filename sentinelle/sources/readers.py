@@ -18,7 +18,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     pushdown still reach the parquet scan.
     """
     schema = RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spread(spark.read.schema(schema).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table stored in fewer splittable pieces than there are cores one
+    partition per core, so row-wise typing and tokenising use the whole cluster.
+
+    Large tables are already read as many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_jdbc_table(

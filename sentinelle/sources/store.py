@@ -70,8 +70,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.latest_run(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        run = self.latest_run(name)
+    def read(self, name: str, run: str | None = None) -> DataFrame:
+        """The newest committed version of ``name`` (or the version of ``run``)."""
+        run = run or self.latest_run(name)
         if run is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
         return self.spark.read.parquet(self.path(name, run))
