@@ -288,16 +288,15 @@ def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_request_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length TF-IDF weights of each request's terms."""
-    tokens = tokenize_requests(spark, root)
-    vocab = tfidf.fit_vocabulary(tokens, "request_id")
-    return tfidf.tfidf_vectors(tokens, vocab, "request_id").select("request_id", "term", "value")
+    _, vectors = tfidf.fit_transform(tokenize_requests(spark, root), "request_id")
+    return vectors.select("request_id", "term", "value")
 
 
 def documents_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length TF-IDF weights of the shared documents, fitted on them."""
     tokens = tfidf.tokenize_column(read_table(spark, root, "documents"), "doc_id", "text")
-    vocab = tfidf.fit_vocabulary(tokens, "doc_id")
-    return tfidf.tfidf_vectors(tokens, vocab, "doc_id").select("doc_id", "term", "value")
+    _, vectors = tfidf.fit_transform(tokens, "doc_id")
+    return vectors.select("doc_id", "term", "value")
 
 
 def user_onehot(spark: SparkSession, root: str) -> DataFrame:
