@@ -55,3 +55,28 @@ def test_export_reads_back(spark, data_dir):
     expected = requests.select("request_id", F.coalesce(strip(escape_value(F.col("text"))), F.lit("")).alias("text"))
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
+
+
+def _parse_by_hand(body: str):
+    """Straightforward line-by-line reading of one export, for comparison."""
+    records, current = [], {}
+    lines = body.replace("\r\n", "\n").split("\n")
+    for line in lines:
+        if line.strip() == SEP:
+            if current:
+                records.append(current)
+            current = {}
+        elif ":" in line:
+            key, value = line.split(":", 1)
+            current[key.strip()] = value.strip()
+    return records
+
+
+def test_parse_matches_line_by_line_reading(spark, data_dir):
+    exports = spark.read.parquet(str(data_dir / "sf0.01" / "log_exports.parquet"))
+    expected = []
+    for row in exports.select("export_id", "source", "body").collect():
+        for no, rec in enumerate(_parse_by_hand(row["body"]), start=1):
+            expected += [(row["export_id"], row["source"], no, k, v) for k, v in rec.items()]
+    got = [tuple(r) for r in blocklog.parse_bodies(exports).collect()]
+    assert sorted(got) == sorted(expected)
