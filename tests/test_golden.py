@@ -101,3 +101,17 @@ def test_layout_and_forward_pass(spark, root):
     ll = poisson_loglik(forward(src.requests.where("request_id = 4"), feats, weights, names, layout),
                         labels.daily_error_labels(src.requests, src.errors)).first()
     assert ll["n"] == 1 and math.isclose(ll["loglik"], -1.733253, abs_tol=1e-6)
+
+
+def test_busy_second_split_gives_every_pair_once(spark):
+    from sentinelle.operators.joins import same_second_pairs
+
+    # Made-up rows: one very busy second and one quiet one.
+    left = spark.createDataFrame([(i, "2024-03-01 09:00:00" if i < 25 else "2024-03-01 09:00:01") for i in range(30)],
+                                 "id long, t string").selectExpr("id", "cast(t as timestamp_ntz) as ts")
+    right = spark.createDataFrame([(i, "2024-03-01 09:00:00" if i < 4 else "2024-03-01 09:00:01") for i in range(6)],
+                                  "eid long, t string").selectExpr("eid", "cast(t as timestamp_ntz) as ts")
+    pairs = same_second_pairs(left, right, {"id": "id"}, {"eid": "eid"}, split_rows=3)
+    got = sorted((r["id"], r["eid"]) for r in pairs.collect())
+    expected = sorted((i, e) for i in range(30) for e in range(6) if (i < 25) == (e < 4))
+    assert got == expected
