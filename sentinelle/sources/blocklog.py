@@ -109,3 +109,17 @@ def read_block_files(spark: SparkSession, path: str) -> DataFrame:
     """(file, source, body) for block files written by ``write_blocks``: one row per file."""
     df = spark.read.text(path, wholetext=True)
     return df.select(F.input_file_name().alias("file"), "source", F.col("value").alias("body"))
+
+
+def records_to_columns(fields: DataFrame, labels: list[tuple[str, str]],
+                       keys: tuple[str, ...] = ("export_id", "record_no")) -> DataFrame:
+    """One row per record with one column per label, in order; a missing label is null.
+
+    ``labels`` pairs each field label with its output column name; fields not
+    listed are left out.  The pivot values are given, so Spark needs no pass to
+    discover them.
+    """
+    wanted = [label for label, _ in labels]
+    pivoted = fields.where(F.col("field").isin(wanted)).groupBy(*keys).pivot("field", wanted).agg(
+        F.first("value"))
+    return pivoted.select(*keys, *[F.col(f"`{label}`").alias(name) for label, name in labels])

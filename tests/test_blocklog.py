@@ -80,3 +80,10 @@ def test_parse_matches_line_by_line_reading(spark, data_dir):
             expected += [(row["export_id"], row["source"], no, k, v) for k, v in rec.items()]
     got = [tuple(r) for r in blocklog.parse_bodies(exports).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_records_become_columns(spark):
+    df = spark.createDataFrame([(7, "requests", BODY)], "export_id long, source string, body string")
+    cols = blocklog.records_to_columns(blocklog.parse_bodies(df), [("UserID", "request_id"), ("Date", "ts"), ("Nom", "name")])
+    got = sorted(tuple(r) for r in cols.collect())
+    assert got == [(7, 1, "1", "y", None), (7, 2, "2", None, "Ana")]
