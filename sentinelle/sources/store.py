@@ -51,14 +51,23 @@ class Warehouse:
         run = run or new_run_id()
         partition_by = partition_by or {}
         for name, df in tables.items():
-            writer = df.write.mode("overwrite")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self.path(name, run))
-        commit = self.spark.createDataFrame([(run, name) for name in tables], "run string, table_name string")
-        commit.coalesce(1).write.mode("append").parquet(self._log)
+            self.write(name, df, run, partition_by.get(name))
+        self.commit(run, list(tables))
         return run
 
+    def write(self, name: str, df: DataFrame, run: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write one table of an uncommitted run; returns it as written."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name, run))
+        return self.spark.read.parquet(self.path(name, run))
+
+    def commit(self, run: str, names: list[str]) -> None:
+        """Make the tables of ``run`` the current ones, all at once."""
+        commit = self.spark.createDataFrame([(run, name) for name in names], "run string, table_name string")
+        commit.coalesce(1).write.mode("append").parquet(self._log)
+
     def latest_run(self, name: str) -> str | None:
         try:
             log = self.spark.read.parquet(self._log)
