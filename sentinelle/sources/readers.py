@@ -33,6 +33,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def project_positions(df: DataFrame, names: dict[int, str]) -> DataFrame:
+    """Pick columns by their position in ``df`` and name them: {position: name}."""
+    return df.select(*[df[df.columns[pos]].alias(name) for pos, name in sorted(names.items())])
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -115,3 +115,10 @@ def test_busy_second_split_gives_every_pair_once(spark):
     got = sorted((r["id"], r["eid"]) for r in pairs.collect())
     expected = sorted((i, e) for i in range(30) for e in range(6) if (i < 25) == (e < 4))
     assert got == expected
+
+
+def test_project_positions_picks_by_position(spark):
+    from sentinelle.sources.readers import project_positions
+
+    df = spark.createDataFrame([(1, "a", "b")], "c0 long, c1 string, c2 string")
+    assert project_positions(df, {2: "text", 0: "id"}).collect()[0].asDict() == {"id": 1, "text": "b"}
