@@ -240,6 +240,11 @@ def hourly_request_error_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_request_error_rates(*_typed(spark, root, "requests", "errors"))
 
 
+def daily_request_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, errors and errors per request for each calendar day, to follow drift."""
+    return reports.daily_request_error_rates(*_typed(spark, root, "requests", "errors"))
+
+
 def daily_operations_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requests, errors, activity, invoice rows and totals per day."""
     return reports.daily_operations_summary(*_typed(spark, root, "requests", "errors", "activity", "invoices"))

@@ -212,6 +212,12 @@ SELECT CAST(h.hour AS INTEGER) AS hour, coalesce(r.n, 0) AS requests, coalesce(e
 FROM range(24) h(hour)
 LEFT JOIN (SELECT hour(ts) AS hour, count(*) AS n FROM requests GROUP BY 1) r ON r.hour = h.hour
 LEFT JOIN (SELECT hour(ts) AS hour, count(*) AS n FROM errors GROUP BY 1) e ON e.hour = h.hour""")
+DAILY_REQUEST_ERROR_RATES = _with("""
+SELECT day, CAST(sum(r) AS BIGINT) AS requests, CAST(sum(e) AS BIGINT) AS errors,
+       CASE WHEN sum(r) > 0 THEN sum(e) / sum(r) END AS errors_per_request
+FROM (SELECT CAST(ts AS DATE) AS day, 1 AS r, 0 AS e FROM requests
+      UNION ALL SELECT CAST(ts AS DATE), 0, 1 FROM errors)
+GROUP BY day""")
 DAILY_OPERATIONS_SUMMARY = _with("""
 SELECT day, CAST(sum(r) AS BIGINT) AS requests, CAST(sum(e) AS BIGINT) AS errors,
        CAST(sum(a) AS BIGINT) AS activities, CAST(sum(i) AS BIGINT) AS invoice_rows,

@@ -23,6 +23,15 @@ def hourly_request_error_rates(requests: DataFrame, errors: DataFrame) -> DataFr
     )
 
 
+def daily_request_error_rates(requests: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per calendar day with a request or an error: requests, errors and errors per request."""
+    marks = requests.select(F.to_date("ts").alias("day"), F.lit(1).alias("r"), F.lit(0).alias("e")).unionByName(
+        errors.select(F.to_date("ts").alias("day"), F.lit(0).alias("r"), F.lit(1).alias("e")))
+    counts = marks.groupBy("day").agg(F.sum("r").cast("long").alias("requests"), F.sum("e").cast("long").alias("errors"))
+    return counts.withColumn(
+        "errors_per_request", F.when(F.col("requests") > 0, F.col("errors") / F.col("requests")))
+
+
 def daily_operations_summary(
     requests: DataFrame, errors: DataFrame, activity: DataFrame, invoices: DataFrame
 ) -> DataFrame:
