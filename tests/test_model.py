@@ -110,3 +110,17 @@ def test_saved_model_scores_incoming_requests(spark, golden_root):
         assert r["status"] == "ok"
         assert 0 < r["p05"] <= r["mean_rate"] * 10 and r["p05"] <= r["p95"]
         assert 0 <= r["p_error"] <= 1
+
+
+def test_warm_refit_is_at_least_as_good_as_its_prior_means(spark, golden_root):
+    jobs.train_risk_model(spark, golden_root, draws=3)
+    wh = Warehouse.for_source(spark, golden_root)
+    saved = wh.read("model_weights")
+    src = jobs.Sources(spark, golden_root)
+    ts = model_plans.training_set(spark, src.requests, src.errors, src.activity, src.invoices, src.users)
+    prior = model_plans.warm(spark, ts, saved)
+    theta, logpost, grad, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior)
+    mean, sd = fitting.prior_vectors(prior, ts.layout)
+    objective = fitting.Objective(spark, ts.packed, ts.layout, mean, sd)
+    assert logpost >= objective.value_and_grad(mean)[0]
+    assert np.all(np.isfinite(theta))
