@@ -260,7 +260,7 @@ FROM (SELECT file, line, count(*) AS errors, count(DISTINCT username) AS users F
 TOKENIZE_REQUESTS = _with(f"SELECT request_id, {_tokens('text')} AS tokens FROM requests")
 
 
-def _tfidf(table: str, id_col: str, text_col: str, with_idx: bool) -> str:
+def _tfidf(table: str, id_col: str, text_col: str) -> str:
     return f"""
 tok AS (SELECT {id_col} AS id, {_tokens(text_col)} AS tokens FROM {table}),
 n_docs AS (SELECT count(*) AS n FROM tok),
@@ -272,10 +272,10 @@ weighted AS (SELECT id, counts.term, c * idf AS r FROM counts JOIN vocab USING (
 vectors AS (SELECT id, term, r / sqrt(sum(r * r) OVER (PARTITION BY id)) AS value FROM weighted)"""
 
 
-TFIDF_VOCABULARY = _with("," + _tfidf("requests", "request_id", "text", True) + "\nSELECT term, idx, doc_freq, idf FROM vocab")
-TFIDF_REQUEST_VECTORS = _with("," + _tfidf("requests", "request_id", "text", True)
+TFIDF_VOCABULARY = _with("," + _tfidf("requests", "request_id", "text") + "\nSELECT term, idx, doc_freq, idf FROM vocab")
+TFIDF_REQUEST_VECTORS = _with("," + _tfidf("requests", "request_id", "text")
                               + "\nSELECT id AS request_id, term, value FROM vectors")
-DOCUMENTS_TFIDF = ("WITH " + _tfidf("documents", "doc_id", "text", True).lstrip().rstrip()
+DOCUMENTS_TFIDF = ("WITH " + _tfidf("documents", "doc_id", "text").lstrip().rstrip()
                    + "\nSELECT id AS doc_id, term, value FROM vectors")
 
 STREAM_INGEST_ERROR_LOG = INGEST_ERROR_LOG
@@ -364,7 +364,7 @@ lab AS (SELECT r.request_id, coalesce(d.n, 0) AS y FROM requests r
         LEFT JOIN (SELECT CAST(ts AS DATE) AS day, count(*) AS n FROM errors GROUP BY 1) d ON CAST(r.ts AS DATE) = d.day)
 SELECT count(*) AS n, sum(y * eta - exp(eta) - lgamma(y + 1)) AS loglik FROM rates JOIN lab USING (request_id)""")
 
-_FITTED = "," + _tfidf("requests", "request_id", "text", True) + f""",
+_FITTED = "," + _tfidf("requests", "request_id", "text") + f""",
 fitted AS (
   SELECT 'term' AS kind, term AS name, idx, idf AS value FROM vocab
   UNION ALL SELECT 'user', username, CAST(row_number() OVER (ORDER BY username) - 1 AS INTEGER), NULL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import labels
 from ..plans import failures
 from ..plans import model as model_plans
-from ..sources.ingest import REASON, kept, quarantined, type_error_log, type_request_log
+from ..sources.ingest import kept, quarantined, type_error_log, type_request_log
 from ..sources.readers import read_table
 from ..sources.schemas import RAW_SCHEMAS
 from ..sources.store import Warehouse
@@ -117,8 +117,3 @@ def score_requests_stream(spark: SparkSession, root: str, max_files: int | None
     return read_batches(spark, f"{folder}/scores",
                         "request_id long, status string, mean_rate double, p05 double, p95 double, p_error double")
 
-
-__all__ = [
-    "ingest_error_log_stream", "daily_error_counts_stream", "error_users_stream",
-    "request_error_trend_stream", "score_requests_stream", "REASON",
-]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentinelle import jobs
 from sentinelle.model import fit as fitting
 from sentinelle.model import laplace
-from sentinelle.model.layout import HIDDEN, Layout
+from sentinelle.model.layout import HIDDEN
 from sentinelle.plans import model as model_plans
 from sentinelle.sources.store import Warehouse
 
