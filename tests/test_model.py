@@ -124,3 +124,20 @@ def test_warm_refit_is_at_least_as_good_as_its_prior_means(spark, golden_root):
     objective = fitting.Objective(spark, ts.packed, ts.layout, mean, sd)
     assert logpost >= objective.value_and_grad(mean)[0]
     assert np.all(np.isfinite(theta))
+
+
+def test_failures_are_recorded_once(spark, golden_root):
+    from sentinelle.plans import failures
+    from sentinelle.operators import labels
+    from sentinelle.sources.readers import read_table
+
+    jobs.train_risk_model(spark, golden_root, draws=2)
+    wh = Warehouse.for_source(spark, golden_root)
+    scores = model_plans.score_requests(spark, read_table(spark, golden_root, "incoming_requests"),
+                                        wh.read("model_encoders"), wh.read("model_weights"),
+                                        labels.error_users(jobs.typed_table(spark, golden_root, "errors")))
+    first = failures.record(spark, wh, scores).collect()
+    assert [(r["request_id"], r["message"], r["line"]) for r in first] == [
+        (13, "scoring failed: bad_date request 13", 0)]
+    assert failures.record(spark, wh, scores).count() == 0
+    assert failures.recorded(spark, wh).count() == 1
