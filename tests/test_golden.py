@@ -122,3 +122,15 @@ def test_project_positions_picks_by_position(spark):
 
     df = spark.createDataFrame([(1, "a", "b")], "c0 long, c1 string, c2 string")
     assert project_positions(df, {2: "text", 0: "id"}).collect()[0].asDict() == {"id": 1, "text": "b"}
+
+
+def test_user_join_without_broadcast_splits_hot_names(spark, data_dir):
+    from sentinelle.operators.joins import with_users
+    from sentinelle.sources.tables import typed_table
+
+    root = str(data_dir / "odd")
+    activity, users = typed_table(spark, root, "activity"), typed_table(spark, root, "users")
+    cols = (["activity_id", "username", "ts"], ["user_id", "access_level"])
+    broadcast = with_users(activity, users, *cols)
+    split = with_users(activity, users, *cols, broadcast_limit=0, split_rows=50)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, broadcast.collect()))
