@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import written
-from .tokenize import encoder
+from .tokenize import CHUNK_BYTES, encoder
 from .words import chunks
 
 #: Pieces that one task packs together.
@@ -50,7 +50,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, key:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for rows, texts in chunks(batch, "text"):
+            for rows, texts in chunks(batch, "text", CHUNK_BYTES):
                 found = encode.encode(texts)
                 ids = np.insert(found.ids, found.first[1:], end_id).astype("<u4")
                 first = found.first + np.arange(rows.num_rows + 1)

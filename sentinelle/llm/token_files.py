@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokenize import encoder
+from .tokenize import CHUNK_BYTES, encoder
 from .words import chunks
 
 #: Stands for a null key in the key files.
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         documents = tokens = 0
         with files.open_output_stream(f"{path}/{name}.tokens") as ids, files.open_output_stream(f"{path}/{name}.offsets") as offsets, files.open_output_stream(f"{path}/{name}.keys") as keys:
             for batch in batches:
-                for rows, texts in chunks(batch, "text"):
+                for rows, texts in chunks(batch, "text", CHUNK_BYTES):
                     found = encode.encode(texts)
                     ends = found.first[1:]
                     ids.write(np.insert(found.ids.astype(kind), ends, kind(end_id)).tobytes())

@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 from .words import NON_SPACE, Texts, find_words
 
 REMEMBERED = 1_000_000
+#: Bytes of text to encode at once: the more, the fewer times a frequent piece is looked up.
+CHUNK_BYTES = 8 << 20
 #: White space beyond ASCII, in UTF-8.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 

@@ -1,5 +1,6 @@
 """Token ids, token files, section counts and packing against direct encoding."""
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -20,6 +21,17 @@ ODD = ["", " ", "\n", "<|endoftext|> a<|endoftext|>b", "a  b  c \n", "  x", "don
        "́á ́", "tab\tb\x1cc\x85 d", "the  of\n\n\n the \r\n", "émeu  ligne", "🙂 ok 🙂🙂"]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_without_positions(tokenizers, prose, name):
+    latin = "".join(map(chr, [*range(33, 127), *range(0xA1, 0x250)]))
+    draw = random.Random(0)
+    texts = [*ODD, *latin, *("".join(draw.choices(latin, k=9)) for _ in range(2000)), *(draw.choice(["Ab,", "it's", "ÉTÉ.", "<|endoftext|>,", "a<b", "x|>y"]) + prose(i, 3).title() for i in range(50))]
+    encode = Encoder(str(tokenizers / name))
+    found = encode.encode(texts_of(pa.array(texts)))
+    for i, want in enumerate(encode.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert found.ids[found.first[i] : found.first[i + 1]].tolist() == want.ids, texts[i]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_whole_text_encoding(tokenizers, prose, name):
     texts = [*ODD, *(prose(i, 50) for i in range(20)), *ODD]
