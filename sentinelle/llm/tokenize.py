@@ -3,24 +3,24 @@
 The tokenizers supported here never join characters on both sides of white
 space, so a text's ids are those of its pieces one after another.  A piece is a
 word, with the white space before it where the tokenizer keeps white space.
-Workers remember the pieces they have met; the memory is bounded and its size
-has no effect on results.
+Workers remember the pieces they have met by a 64-bit hash; the memory is bounded
+and its size has no effect on results.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from .words import NON_SPACE, Texts, find_words
+from .words import NON_SPACE, Texts, find_words, hash_spans
 
+#: Pieces that a worker remembers before it starts anew, and the size of their table, as a power of 2.
 REMEMBERED = 1_000_000
-#: Bytes of text to encode at once: the more, the fewer times a frequent piece is looked up.
-CHUNK_BYTES = 8 << 20
+SLOT_BITS = 22
 #: White space beyond ASCII, in UTF-8.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -48,58 +48,82 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.table = np.zeros((3 if self.positions else 1, 1 << 16), dtype=np.uint32)
-        self.begins = np.zeros(1 << 16, dtype=np.int64)
-        self.used = 0
-
-    def _learn(self, pieces: list[str]) -> None:
+        """Start with no pieces: a table of hashes with open addressing, and the ids of piece after piece."""
+        self.known = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self.numbers = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.table = np.zeros((3 if self.positions else 1, 1 << 20), dtype=np.uint32)
+        self.begins = np.zeros(1 << 18, dtype=np.int64)
+        self.pieces = self.used = 0
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1 for a new one."""
+        found = np.full(len(hashes), -1, dtype=np.int32)
+        todo, at = np.arange(len(hashes)), (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        while len(todo):
+            there = self.known[at]
+            same = there == hashes[todo]
+            found[todo[same]] = self.numbers[at[same]]
+            on = ~same & (there != 0)
+            todo, at = todo[on], (at[on] + 1) % len(self.known)
+        return found
+
+    def _remember(self, hashes: np.ndarray) -> None:
+        """Number new, distinct pieces in order."""
+        todo, at = np.arange(len(hashes)), (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        while len(todo):
+            free = self.known[at] == 0
+            self.known[at[free]] = hashes[todo[free]]
+            # Of several pieces for one free place, the last has it now.
+            own = self.known[at] == hashes[todo]
+            self.numbers[at[own]] = self.pieces + todo[own]
+            todo, at = todo[~own], (at[~own] + 1) % len(self.known)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         encode = self.tokenizer.encode_batch if self.positions else self.tokenizer.encode_batch_fast
+        self._remember(hashes)
         for low in range(0, len(pieces), 4096):
             some = pieces[low : low + 4096]
             found = encode(some, add_special_tokens=False)
             ids = [x.ids for x in found]
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            end = self.used + int(counts.sum())
+            end, n = self.used + int(counts.sum()), self.pieces
             if end > self.table.shape[1]:
                 self.table = np.concatenate([self.table, np.zeros((len(self.table), end), np.uint32)], axis=1)
-            n = len(self.slots)
             if n + len(some) + 1 > len(self.begins):
                 self.begins = np.concatenate([self.begins, np.zeros(n + len(some) + 1, np.int64)])
-            self.table[0, self.used : end] = [i for x in ids for i in x]
+            self.table[0, self.used : end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self.used)
             if self.positions:
-                self.table[1:, self.used : end] = np.array([p for s, x in zip(some, found) for p in _byte_offsets(s, x.offsets)], np.uint32).reshape(-1, 2).T
+                offsets = chain.from_iterable(chain.from_iterable(_byte_offsets(s, x.offsets) for s, x in zip(some, found)))
+                self.table[1:, self.used : end] = np.fromiter(offsets, np.uint32, 2 * (end - self.used)).reshape(-1, 2).T
             self.begins[n + 1 : n + len(some) + 1] = self.used + np.cumsum(counts)
-            self.slots.update(zip(some, range(n, n + len(some))))
-            self.used = end
+            self.pieces, self.used = n + len(some), end
 
-    def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """First and end byte of each piece, each text's first piece, and the pieces' bytes end to end."""
+    def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and end byte of each piece, and each text's first piece."""
         words = find_words(texts, NON_SPACE)
         if not self.keeps_space:
-            return words.starts, words.ends, words.first, texts.data[NON_SPACE[texts.data]]
+            return words
         cuts = words.ends
         if _WIDE_SPACE.search(texts.data):
             # White space of other kinds can belong to a run that goes on in ASCII: such texts stay whole.
             whole = np.array([bool(_WIDE_SPACE.search(texts.text(i))) for i in range(len(texts.offsets) - 1)])
             cuts = cuts[~np.repeat(whole, np.diff(words.first))]
         cuts = np.union1d(cuts, texts.offsets)
-        return cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], texts.offsets), texts.data
+        return cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], texts.offsets)
 
     def encode(self, texts: Texts) -> Tokens:
-        if len(self.slots) > self.remembered:
+        starts, ends, first = self._pieces(texts)
+        if self.pieces > self.remembered or self.pieces + len(starts) > len(self.known) // 4 * 3:
             self._forget()
-        starts, ends, first, body = self._pieces(texts)
-        offsets = np.zeros(len(starts) + 1, np.int64)
-        np.cumsum(ends - starts, out=offsets[1:])
-        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(body)))
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if new := [x for x in distinct if x not in self.slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
-        begins = self.begins[slots]
-        counts = self.begins[slots + 1] - begins
+        hashes = np.maximum(hash_spans(texts.data, starts, ends), 1)
+        numbers = self._find(hashes)
+        if len(new := np.flatnonzero(numbers < 0)):
+            distinct, at = np.unique(hashes[new], return_index=True)
+            data = texts.data.tobytes()
+            self._learn(distinct, [data[a:b].decode() for a, b in zip(starts[new[at]].tolist(), ends[new[at]].tolist())])
+            numbers[new] = self._find(hashes[new])
+        begins = self.begins[numbers]
+        counts = self.begins[numbers + 1] - begins
         after = np.zeros(len(counts) + 1, np.int64)
         np.cumsum(counts, out=after[1:])
         at = np.repeat(begins - after[:-1], counts) + np.arange(after[-1])

@@ -121,10 +121,15 @@ def find_words(texts: Texts, word_bytes: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, texts.offsets))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each span."""
+    sums = _sums(data.astype(np.uint64) + np.uint64(1))
+    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1, starts])
+
+
 def hash_words(texts: Texts, words: Words) -> np.ndarray:
     """64-bit hash of every word, ASCII letters read in lower case."""
-    sums = _sums(LOWER[texts.data].astype(np.uint64) + np.uint64(1))
-    return mix((sums[words.ends] - sums[words.starts]) * powers(len(sums))[1, words.starts])
+    return hash_spans(LOWER[texts.data], words.starts, words.ends)
 
 
 def hash_windows(hashes: np.ndarray, n: int) -> np.ndarray:
