@@ -38,17 +38,18 @@ def parse_day_time(c: Column, sep: str = "-") -> Column:
     """Parse ``D-M-YYYY h:m:s`` (or with slashes) into a zone-less timestamp.
 
     The trimmed text must have exactly that shape and name a real calendar date
-    and time; anything else (ISO order, date only, 30-02, 'None', empty) is null.
+    and time; anything else (ISO order, date only, 30-02, year 0, 'None', empty) is null.
     """
     t = strip(c)
     parsed = F.try_to_timestamp(t, F.lit(f"d{sep}M{sep}yyyy H:m:s"))
-    return F.when(t.rlike(_DATE_TIME[sep]), parsed.cast("timestamp_ntz"))
+    return F.when(t.rlike(_DATE_TIME[sep]) & (F.year(parsed) > 0), parsed.cast("timestamp_ntz"))
 
 
 def parse_day(c: Column) -> Column:
-    """Parse ``D/M/YYYY`` into a date; anything else, impossible days included, is null."""
+    """Parse ``D/M/YYYY`` into a date; anything else, impossible days and year 0 included, is null."""
     t = strip(c)
-    return F.when(t.rlike(_DATE_ONLY), F.try_to_date(t, "d/M/yyyy"))
+    parsed = F.try_to_date(t, "d/M/yyyy")
+    return F.when(t.rlike(_DATE_ONLY) & (F.year(parsed) > 0), parsed)
 
 
 def parse_money(c: Column) -> Column:

@@ -9,6 +9,7 @@ write tables publish them under the session's warehouse folder (see
 from __future__ import annotations
 
 import functools
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -314,8 +315,9 @@ def user_onehot(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ block logs
 
 def parse_block_logs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per field of every record in the text exports."""
-    return blocklog.parse_bodies(read_table(spark, root, "log_exports"))
+    """One row per field of every record in the text exports, written as a table."""
+    wh = Warehouse.for_source(spark, root)
+    return wh.read("parsed_logs", wh.publish({"parsed_logs": blocklog.parse_bodies(read_table(spark, root, "log_exports"))}))
 
 
 def export_block_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -426,20 +428,30 @@ def score_incoming_requests(spark: SparkSession, root: str) -> DataFrame:
 def record_scoring_failures(spark: SparkSession, root: str) -> DataFrame:
     """Append one error row per request that could not be scored, never twice."""
     wh = Warehouse.for_source(spark, root)
-    return failures.record(spark, wh, _scores(spark, root))
+    return failures.record(spark, wh, model_plans.scoring_inputs(read_table(spark, root, "incoming_requests")))
+
+
+def scoring_failure_feedback(spark: SparkSession, root: str, run_at: str = "2025-06-30 23:59:59") -> DataFrame:
+    """Errors per day once requests that cannot be scored are recorded as errors of the time ``run_at``.
+
+    These failures are kept in a table of their own, apart from those recorded at the real time of a run.
+    """
+    wh, table = Warehouse.for_source(spark, root), "dated_scoring_failures"
+    inputs = model_plans.scoring_inputs(read_table(spark, root, "incoming_requests"))
+    failures.record(spark, wh, inputs, datetime.fromisoformat(run_at), table)
+    errors = failures.with_failures(spark, wh, typed_table(spark, root, "errors"), table)
+    return errors.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("errors"), F.count_if(F.col("error_id") < 0).alias("scoring_failures"))
 
 
 def high_risk_requests(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The n scored incoming requests most likely to come with errors.
 
-    Ranked by p_error, then mean_rate, then request id.  p_error is compared to
-    12 decimals and mean_rate to 9: values closer than that differ only by
-    floating-point rounding (identical requests, or p_error next to 1.0 on busy
-    days) and count as ties.
+    Ranked by p_error, then mean_rate, then request id.
     """
     scores = _scores(spark, root).where(F.col("status") == "ok")
     incoming = read_table(spark, root, "incoming_requests").select("request_id", "username", "request_text")
-    order = [F.round("p_error", 12).desc(), F.round("mean_rate", 9).desc(), F.col("request_id").asc()]
+    order = [F.col("p_error").desc(), F.col("mean_rate").desc(), F.col("request_id").asc()]
     top = scores.join(incoming, "request_id").orderBy(*order).limit(n)
     # The window sees at most n rows.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -453,8 +465,11 @@ def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- training
 
-def _training_set(spark: SparkSession, root: str, before=None):
+def _training_set(spark: SparkSession, root: str, before=None, recorded: bool = False):
+    """Features and labels of the logged requests; ``recorded`` adds recorded scoring failures to the errors."""
     req, err, act, inv, users = _model_tables(spark, root)
+    if recorded:
+        err = failures.with_failures(spark, Warehouse.for_source(spark, root), err)
     if before is not None:
         req, err, act, inv = (t.where(F.col("ts") < F.lit(before)) for t in (req, err, act, inv))
     return model_plans.training_set(spark, req, err, act, inv, users)
@@ -476,7 +491,7 @@ def laplace_posterior_draws(spark: SparkSession, root: str, draws: int = model_p
 
 def train_risk_model(spark: SparkSession, root: str, draws: int = model_plans.DEFAULT_DRAWS) -> DataFrame:
     """Fit the model on the typed logs and save encoders, point weights and draws together."""
-    ts = _training_set(spark, root)
+    ts = _training_set(spark, root, recorded=True)
     weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
     wh = Warehouse.for_source(spark, root)
     return wh.read("model_weights", wh.publish({"model_encoders": ts.encoders, "model_weights": weights}))
@@ -490,7 +505,7 @@ def retrain_warm_start(spark: SparkSession, root: str, draws: int = model_plans.
     saved_weights = saved_weights.checkpoint()
     if saved_enc.limit(1).count() == 0 or saved_weights.limit(1).count() == 0:
         raise FileNotFoundError("the saved model is empty")
-    ts = _training_set(spark, root)
+    ts = _training_set(spark, root, recorded=True)
     prior = model_plans.warm(spark, ts, saved_weights)
     weights, *_ = model_plans.fit_model(spark, ts, prior, draws=draws)
     wh = Warehouse.for_source(spark, root)
@@ -534,8 +549,8 @@ def full_risk_run(spark: SparkSession, root: str, draws: int = model_plans.DEFAU
     run = load.ingest(spark, root, ALL_SOURCES, wh)
     typed = {n: load.read_typed(wh, n, run) for n in ("errors", "requests", "activity", "invoices", "expenses", "users")}
     analysis.correlation_report(spark, analysis.Typed(typed), wh)
-    ts = model_plans.training_set(spark, typed["requests"], typed["errors"], typed["activity"],
-                                  typed["invoices"], typed["users"])
+    ts = model_plans.training_set(spark, typed["requests"], failures.with_failures(spark, wh, typed["errors"]),
+                                  typed["activity"], typed["invoices"], typed["users"])
     weights, *_ = model_plans.fit_model(spark, ts, model_plans.cold(spark, ts), draws=draws)
     model_run = wh.publish({"model_encoders": ts.encoders, "model_weights": weights})
     enc, w = wh.read("model_encoders", model_run), wh.read("model_weights", model_run)

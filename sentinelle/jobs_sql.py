@@ -353,12 +353,6 @@ FROM incoming i LEFT JOIN (
   FROM rates GROUP BY request_id) s ON s.request_id = i.request_id"""
 SCORE_INCOMING_REQUESTS = _with("," + _INCOMING + "," + _rates("ok", "draw > 0") + _SCORES)
 STREAM_SCORE_REQUESTS = SCORE_INCOMING_REQUESTS
-HIGH_RISK_REQUESTS = _with("," + _INCOMING + "," + _rates("ok", "draw > 0") + f""",
-scores AS ({_SCORES})
-SELECT CAST(row_number() OVER (ORDER BY round(s.p_error, 12) DESC, round(s.mean_rate, 9) DESC, s.request_id) AS INTEGER) AS rank,
-       s.request_id, r.username, r.request_text, s.p_error, s.mean_rate
-FROM scores s JOIN incoming_requests r ON r.request_id = s.request_id
-WHERE s.status = 'ok' ORDER BY rank LIMIT 100""")
 TRAINING_LOG_LIKELIHOOD = _with("," + _rates("requests", "draw = 0") + """,
 lab AS (SELECT r.request_id, coalesce(d.n, 0) AS y FROM requests r
         LEFT JOIN (SELECT CAST(ts AS DATE) AS day, count(*) AS n FROM errors GROUP BY 1) d ON CAST(r.ts AS DATE) = d.day)

@@ -28,7 +28,7 @@ def snippets(locations: DataFrame, lines: DataFrame, radius: int = RADIUS) -> Da
     """
     wanted = (
         locations.select("file", "line").where(F.col("file").isNotNull() & F.col("line").isNotNull()).distinct()
-        .select("file", "line", F.explode(F.sequence(F.col("line") - radius, F.col("line") + radius)).alias("line_no"))
+        .select("file", "line", F.explode(F.sequence(F.col("line").cast("long") - radius, F.col("line").cast("long") + radius)).alias("line_no"))
     )
     found = wanted.join(lines, ["file", "line_no"], "inner")
     return found.groupBy("file", "line").agg(

@@ -11,12 +11,23 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import warehouse_dir
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -69,9 +80,8 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").parquet(self._log)
 
     def latest_run(self, name: str) -> str | None:
-        try:
-            log = self.spark.read.parquet(self._log)
-        except Exception:
+        log = read_if_written(self.spark, self._log)
+        if log is None:
             return None
         row = log.filter(F.col("table_name") == name).agg(F.max("run").alias("run")).first()
         return row["run"] if row else None

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.readers import table_path
+from ..sources.store import read_if_written
 
 BATCH = "batch_id"
 
@@ -62,7 +63,5 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written so far (an empty frame before the first batch)."""
-    try:
-        return spark.read.parquet(path).drop(BATCH)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if written is None else written.drop(BATCH)
