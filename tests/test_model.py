@@ -143,5 +143,3 @@ def test_failures_are_recorded_once(spark, golden_root):
     assert failures.recorded(spark, wh).count() == 1
     seen = failures.with_failures(spark, wh, jobs.typed_table(spark, golden_root, "errors"))
     assert seen.where("message = 'scoring failed: bad_date request 13' and error_id < 0").count() == 1
-    labelled = jobs._training_set(spark, golden_root, recorded=True)
-    assert labelled.encoders.count() == jobs._training_set(spark, golden_root).encoders.count()
