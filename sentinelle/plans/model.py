@@ -117,9 +117,9 @@ def failure_rows(scores: DataFrame, run_ts, service_account: str = SERVICE_ACCOU
 
 
 def fit_model(spark: SparkSession, ts: TrainingSet, prior: DataFrame, draws: int = DEFAULT_DRAWS,
-              seed: int = 0, max_iter: int = 100):
+              seed: int = 0):
     """Posterior mode plus ``draws`` last-layer Laplace draws, as a weight table."""
-    theta, logpost, grad, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior, seed=seed, max_iter=max_iter)
+    theta, logpost, grad, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior)
     _, prior_sd = fitting.prior_vectors(prior, ts.layout)
     precision = laplace.last_layer_precision(spark, ts.packed, ts.layout, theta, prior_sd)
     samples = laplace.sample_last_layer(theta, precision, draws, seed + 1)

@@ -94,6 +94,47 @@ def test_training_improves_posterior_and_saves_full_layout(spark, golden_root):
     assert np.max(np.abs(grad)) <= 1e-3 * (1 + n)
 
 
+def _largest_partial(ts, theta, mean, width=1e-4):
+    """Largest partial derivative of the log posterior, with slopes between 0 and 1 only within ``width`` of the corner."""
+    rows = ts.packed.select("idx", "val", "y").collect()
+    d = ts.layout.n_features
+    x = np.zeros((len(rows), d))
+    for i, r in enumerate(rows):
+        x[i, r["idx"]] = r["val"]
+    y = np.array([r["y"] for r in rows])
+    w1, b1, w2, b2 = fitting.unpack(theta, d)
+    pre = x @ w1.T + b1
+    h = np.maximum(pre, 0)
+    left = y - np.exp(h @ w2 + b2)
+    slope = np.where(np.any(w1, axis=1), np.clip((pre + 9.5e-5) / 1.9e-4, 0, 1), 0)
+    assert np.all((np.abs(pre) <= width) | (slope == (pre > 0)))
+    back = left[:, None] * w2 * slope
+    grad = np.concatenate([(back.T @ x).ravel(), back.sum(axis=0), h.T @ left, [left.sum()]])
+    return np.max(np.abs(grad - (theta - mean)))
+
+
+def test_fit_tells_requests_apart_and_settles(spark, data_dir):
+    ts = jobs._training_set(spark, str(data_dir / "sf0.001"))
+    prior = model_plans.cold(spark, ts)
+    theta, logpost, _, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior)
+    mean, sd = fitting.prior_vectors(prior, ts.layout)
+    flat = mean.copy()
+    total = ts.packed.agg(F.sum("y")).first()[0]
+    flat[-1] = fitting.constant_rate(total, n, 0.0, 1.0)
+    tolerance = 1e-3 * (1 + n)
+    assert logpost > fitting.Objective(spark, ts.packed, ts.layout, mean, sd).value_and_grad(flat)[0] + tolerance
+    assert _largest_partial(ts, theta, mean) <= tolerance
+
+    # A refit whose prior is this fit settles too.
+    refit = prior.where("false").unionByName(spark.createDataFrame(
+        model_plans.mode_table(spark, ts, theta).toPandas().assign(sd=1.0).rename(columns={"value": "mean"})
+        .astype(object).where(lambda frame: frame.notna(), None), prior.schema.simpleString()[7:-1].replace(":", " ")
+    ).select(prior.columns))
+    again, better, _, _ = fitting.fit_mode(spark, ts.packed, ts.layout, refit)
+    assert better >= logpost
+    assert _largest_partial(ts, again, theta) <= tolerance
+
+
 def test_saved_model_scores_incoming_requests(spark, golden_root):
     jobs.train_risk_model(spark, golden_root, draws=8)
     wh = Warehouse.for_source(spark, golden_root)
