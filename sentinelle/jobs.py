@@ -573,6 +573,11 @@ def stream_request_error_trend(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.request_error_trend_stream(spark, root)
 
 
+def stream_activity_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second activity/error pair counts kept current from two streams."""
+    return stream_jobs.activity_error_trend_stream(spark, root)
+
+
 def stream_daily_error_counts(spark: SparkSession, root: str) -> DataFrame:
     """Errors per calendar day kept current as errors arrive."""
     return stream_jobs.daily_error_counts_stream(spark, root)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import labels
 from ..plans import failures
 from ..plans import model as model_plans
-from ..sources.ingest import kept, quarantined, type_error_log, type_request_log
+from ..sources.ingest import TYPERS, kept, quarantined, type_error_log, type_request_log
 from ..sources.readers import read_table
 from ..sources.schemas import RAW_SCHEMAS
 from ..sources.store import Warehouse
@@ -76,12 +76,11 @@ def error_users_stream(spark: SparkSession, root: str, max_files: int | None = N
         F.min("first_error_ts").alias("first_error_ts"), F.sum("error_count").cast("long").alias("error_count"))
 
 
-def request_error_trend_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(ts, pair_count) from two streams; per-second side counts are merged, never pairs."""
-    _, folder = _folder(spark, root, "request_error_trend")
-    req = kept(type_request_log(read_stream(spark, root, "request_log", RAW_SCHEMAS["request_log"], max_files)))
+def _error_trend_stream(spark: SparkSession, root: str, job: str, rows: DataFrame, max_files: int | None) -> DataFrame:
+    """(ts, pair_count) of ``rows`` and the errors; per-second side counts are merged, never pairs."""
+    _, folder = _folder(spark, root, job)
     err = _typed_errors(spark, root, max_files)
-    marks = req.select("ts", F.lit(1).alias("r"), F.lit(0).alias("e")).unionByName(
+    marks = rows.select("ts", F.lit(1).alias("r"), F.lit(0).alias("e")).unionByName(
         err.select("ts", F.lit(0).alias("r"), F.lit(1).alias("e")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -95,6 +94,18 @@ def request_error_trend_stream(spark: SparkSession, root: str, max_files: int |
         "ts", (F.col("r") * F.col("e")).cast("long").alias("pair_count"))
 
 
+def request_error_trend_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Request/error pairs per shared second, from two streams."""
+    requests = kept(type_request_log(read_stream(spark, root, "request_log", RAW_SCHEMAS["request_log"], max_files)))
+    return _error_trend_stream(spark, root, "request_error_trend", requests, max_files)
+
+
+def activity_error_trend_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Activity/error pairs per shared second, from two streams."""
+    activity = kept(TYPERS["activity_log"](read_stream(spark, root, "activity_log", RAW_SCHEMAS["activity_log"], max_files)))
+    return _error_trend_stream(spark, root, "activity_error_trend", activity, max_files)
+
+
 def score_requests_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Score incoming requests as they arrive; each score is written once, failures once.
 

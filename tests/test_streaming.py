@@ -52,3 +52,13 @@ def test_aggregating_streams_match_batch(spark, data_dir):
     assert multiset(days.collect()) == multiset(expected.collect())
     users = stream_jobs.error_users_stream(spark, root)
     assert {r[0] for r in users.collect()} == {r[0] for r in jobs.error_users(spark, src).collect()}
+
+
+def test_activity_trend_stream_matches_batch_after_a_restart(spark, data_dir):
+    src = str(data_dir / "odd")
+    root, write = _split_copy(spark, src, ["error_log", "activity_log"], 2)
+    write(0)
+    stream_jobs.activity_error_trend_stream(spark, root, max_files=1).count()
+    write(1)
+    trend = stream_jobs.activity_error_trend_stream(spark, root, max_files=1)
+    assert multiset(trend.collect()) == multiset(jobs.activity_error_trend(spark, src).collect())
