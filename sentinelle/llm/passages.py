@@ -6,6 +6,8 @@ minimisers, so each shared passage of ``least`` words holds a kept suffix that
 shares its first words.  Suffixes whose first words occur once are dropped early.
 The others are sorted by what follows and precedes, neighbours from different
 documents are compared, and matches are extended to the right and to the left.
+Copies of a passage may stand apart in that order, with texts between them that
+share only its right part.  Windows for which that can be so are matched by hash.
 """
 
 from __future__ import annotations
@@ -14,14 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .columns import named
 from .intervals import joined
 from .storage import written
-from .words import NON_SPACE, Texts, Words, chunks, find_words, hash_windows, hash_words, window_rows
+from .words import NON_SPACE, Texts, Words, chunks, find_words, hash_windows, hash_words, mix, window_rows
 
 #: Words of the n-grams that choose suffixes.
 GRAM = 8
@@ -104,10 +105,7 @@ def shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
     ordered = found.mapInArrow(contexts, suffix).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Longest match of each suffix with its neighbours from other documents.
-
-        The first and the last document's suffixes come back whole: their neighbours may be in the next task.
-        """
+        """Longest match of each suffix with its neighbours from other documents, and the windows they leave open."""
         rest, done, first = None, 0, True
         for batch in batches:
             rows = pa.Table.from_batches([batch])
@@ -128,37 +126,75 @@ def shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
         begin = rows["begin"].to_numpy()
         after, before = (_matrix(rows[c], beside) for c in ("after", "before"))
         bounds = np.append(runs, n)
-        run = np.searchsorted(runs, np.arange(n), side="right") - 1
-        widest = np.zeros((2, n), np.int64)
-        for other in (bounds[run] - 1, bounds[run + 1]):
-            there = (other >= 0) & (other < n)
+        row = np.arange(low, high)
+        run = np.searchsorted(runs, row, side="right") - 1
+
+        def common(other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Words shared to the left and to the right; a row of another task may share any to the right."""
+            away = (other < 0) | (other >= n)
             other = np.clip(other, 0, n - 1)
-            there &= begin == begin[other]
-            both = np.stack([_common(before, before[other]), sure + _common(after, after[other])])
-            widest = np.maximum(widest, np.where(there & (both.sum(axis=0) >= least), both, 0))
-        edge = np.zeros(n, bool)
-        edge[: bounds[1] if first else 0] = True
-        edge[runs[-1] if last else n :] = True
-        take = np.flatnonzero((widest[1] > 0) | edge)
-        take = take[(take >= low) & (take < high)]
-        at = rows["at"].to_numpy()[take]
-        some = rows.take(pa.array(take))
-        hidden = pa.array(~edge[take])
-        shown = [pc.if_else(hidden, pa.scalar(None, some[c].type), some[c]).combine_chunks() for c in ("after", "before")]
+            differ = begin[row] != begin[other]
+            left, right = _common(before[row], before[other]), _common(after[row], after[other])
+            return np.where(away | differ, -1, left), np.where(away, beside, np.where(differ, -1, right))
+
+        others = [common(bounds[run] - 1), common(bounds[run + 1])]
+        left, right = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64)
+        for l, r in others:
+            enough = (l >= 0) & (l + r >= beside)
+            left, right = np.maximum(left, np.where(enough, l, 0)), np.maximum(right, np.where(enough, sure + r, 0))
+        found = np.flatnonzero(right)
+
+        # A window of ``least`` words with ``l`` of them before the suffix.  Its copies stand apart in this
+        # order if others share only its right part; then each stretch of copies reports it at its ends.
+        l = np.arange(beside + 1)
+        r = beside - l
+
+        def shares(pair: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+            return (pair[0][:, None] >= l) & (pair[1][:, None] >= r)
+
+        known = shares(others[0]) | shares(others[1])
+        beyond = np.maximum(others[0][1], others[1][1])[:, None] >= r
+        ends = np.zeros_like(known)
+        for pair in (common(row - 1), common(row + 1)):
+            ends |= (pair[1][:, None] >= r) & (pair[0][:, None] < l)
+        whole = shares(((before[row] != 0).sum(axis=1), (after[row] != 0).sum(axis=1)))
+        at, lefts = np.nonzero(whole & np.where(known, ends, beyond))
+        windows = _window_hashes(begin[row], before[row], after[row], at, lefts)
+
+        place = rows["at"].to_numpy()[row]
+        taken = pa.array(np.concatenate([row[found], row[at]]))
+        starts = np.concatenate([(place - left)[found], place[at] - lefts])
+        stops = np.concatenate([(place + right)[found], place[at] - lefts + least])
+        window = np.concatenate([np.zeros(len(found), np.int64), windows])
+        sure_of = np.concatenate([np.ones(len(found), bool), known[at, lefts]])
         return pa.RecordBatch.from_arrays(
-            [*(some[c].combine_chunks() for c in ("doc", "tag", "at", "begin")), *shown, pa.array(at - widest[0][take], pa.int32()), pa.array(at + widest[1][take], pa.int32())],
-            names=["doc", "tag", "at", "begin", "after", "before", "first", "end"],
+            [*(rows[c].take(taken).combine_chunks() for c in ("doc", "tag")), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(window, mask=np.arange(len(window)) < len(found)), pa.array(sure_of)],
+            names=["doc", "tag", "first", "end", "window", "known"],
         )
 
-    matched = f"{suffix}, first int, end int"
-    compared = written(ordered.mapInArrow(compare, matched), "matches")
-    edges = compared.where("after is not null").select("doc", "tag", "at", "begin", "after", "before")
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(compare, matched)
-    spans = compared.union(across).where(F.col("end") - F.col("first") >= least)
+    compared = written(ordered.mapInArrow(compare, f"doc {kind}, tag long, first int, end int, window long, known boolean"), "matches")
+    windows = compared.where("window is not null")
+    owner = F.xxhash64("doc", "tag")
+    again = windows.groupBy("window").agg(F.bool_or("known").alias("known"), F.min(owner).alias("low"), F.max(owner).alias("high")).where("known or low < high")
+    apart = windows.where("not known").join(again.select("window"), "window", "left_semi")
+    spans = compared.where("window is null").unionByName(apart)
     merged = spans.groupBy("doc", "tag").agg(joined(F.collect_set(F.struct("first", "end"))).alias("spans"))
     return merged.select(F.col("doc").alias(key), F.inline("spans")).withColumn("n_words", F.col("end") - F.col("first"))
 
 
+def _window_hashes(begin: np.ndarray, before: np.ndarray, after: np.ndarray, rows: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """Hash of each window: ``lefts`` words before a row's suffix, its first words, and words after them up to the full length."""
+    width = before.shape[1]
+    factors = mix(np.arange(1, 2 * width + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = []
+    for words, by in ((before, factors[:width]), (after, factors[width:])):
+        total = np.zeros((len(words), width + 1), np.uint64)
+        np.cumsum(words.astype(np.uint64) * by, axis=1, out=total[:, 1:])
+        sums.append(total)
+    beside = sums[0][rows, lefts] + mix(sums[1][rows, width - lefts] + lefts.astype(np.uint64))
+    return mix(begin.view(np.uint64)[rows] + mix(beside)).view(np.int64)
+
+
 def _binary(matrix: np.ndarray) -> pa.Array:
     width = matrix.shape[1] * 4
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer((np.arange(len(matrix) + 1) * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(matrix))])

@@ -92,6 +92,22 @@ def test_near_duplicates_of_nothing(spark):
     assert shared_passages(none).count() == 0
 
 
+def spans_in_common(docs):
+    """(document, first, end) of all runs of words whose every window of 50 is in another document."""
+    where = defaultdict(set)
+    words = {k: (t or "").lower().split() for k, t in docs.items()}
+    for k, w in words.items():
+        for i in range(len(w) - 49):
+            where[tuple(w[i : i + 50])].add(k)
+    expected = set()
+    for k, w in words.items():
+        hit = [len(where[tuple(w[i : i + 50])]) > 1 for i in range(max(0, len(w) - 49))]
+        covered = [any(hit[max(0, i - 49) : i + 1]) for i in range(len(w))]
+        edges = [i for i in range(len(w) + 1) if (covered[i - 1] if i else False) != (covered[i] if i < len(w) else False)]
+        expected |= {(k, a, b) for a, b in zip(edges[::2], edges[1::2])}
+    return expected
+
+
 def test_shared_passages_match_all_windows(spark, prose):
     passage, tail = prose(900, 120), prose(901, 49)
     docs = {i: prose(i, 150) for i in range(20)}
@@ -106,16 +122,21 @@ def test_shared_passages_match_all_windows(spark, prose):
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").withColumn("first", F.lit(1)).repartition(7)
     found = {(r["doc_id"], r["first"], r["end"]) for r in shared_passages(table, 50).collect()}
 
-    where = defaultdict(set)
-    words = {k: (t or "").lower().split() for k, t in docs.items()}
-    for k, w in words.items():
-        for i in range(len(w) - 49):
-            where[tuple(w[i : i + 50])].add(k)
-    expected = set()
-    for k, w in words.items():
-        hit = [len(where[tuple(w[i : i + 50])]) > 1 for i in range(max(0, len(w) - 49))]
-        covered = [any(hit[max(0, i - 49) : i + 1]) for i in range(len(w))]
-        edges = [i for i in range(len(w) + 1) if (covered[i - 1] if i else False) != (covered[i] if i < len(w) else False)]
-        expected |= {(k, a, b) for a, b in zip(edges[::2], edges[1::2])}
+    expected = spans_in_common(docs)
     assert found == expected
     assert {5, 0, 4, 9, 10, 12, 24} <= {k for k, *_ in expected} and not {6, 7, 8, 11, 23} & {k for k, *_ in expected}
+
+
+def test_passages_are_found_between_texts_that_share_only_their_middle(spark, prose):
+    draw = random.Random(5)
+    docs = {}
+    for i in range(150):
+        words = prose(600 + i % 3, 260).split()
+        at = draw.randint(0, 70)
+        while at < len(words):
+            words[at] = f"edit{i}x{at}"
+            at += draw.randint(30, 62)
+        docs[i] = " ".join(words)
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    found = {(r["doc_id"], r["first"], r["end"]) for r in shared_passages(table, 50).collect()}
+    assert found == spans_in_common(docs)
