@@ -44,6 +44,17 @@ def minimisers(texts: Texts, words: Words, hashes: np.ndarray, window: int, gram
     return np.unique(least[window_rows(words, window + gram - 1)] & np.uint64((1 << 28) - 1)).astype(np.int64)
 
 
+def _reach(grams: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest and most n-grams that may precede each minimiser in a window of which it is the minimiser."""
+    ranks = np.concatenate([grams >> np.uint64(28), np.full(window, 1 << 36, np.uint64)])
+    steps = np.arange(1, window)
+    own = ranks[at][:, None]
+    # Of equal n-grams the first one counts.
+    lower = np.column_stack([(ranks[np.maximum(at[:, None] - steps, 0)] <= own) & (at[:, None] >= steps), np.ones(len(at), bool)])
+    upper = np.column_stack([ranks[at[:, None] + steps] < own, np.ones(len(at), bool)])
+    return window - 1 - upper.argmax(axis=1), lower.argmax(axis=1)
+
+
 def shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of ``least`` words or more that also occur in another document.
 
@@ -92,13 +103,14 @@ def shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
                 after = np.where(right < words.first[owner + 1][:, None], short[np.minimum(right, len(hashes)) + beside], 0).astype(">u4")
                 before = np.where(left >= words.first[owner][:, None], short[left + beside], 0).astype(">u4")
                 begin = hash_windows(hashes, sure)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
+                fewest, most = _reach(hash_windows(hashes, GRAM), at, window)
                 row = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc").take(row), rows.column("tag").take(row), pa.array(at - words.first[owner], pa.int32()), pa.array(begin), _binary(after), _binary(before)],
-                    names=["doc", "tag", "at", "begin", "after", "before"],
+                    [rows.column("doc").take(row), rows.column("tag").take(row), pa.array(at - words.first[owner], pa.int32()), pa.array(begin), _binary(after), _binary(before), pa.array(fewest, pa.int16()), pa.array(most, pa.int16())],
+                    names=["doc", "tag", "at", "begin", "after", "before", "fewest", "most"],
                 )
 
-    suffix = f"doc {kind}, tag long, at int, begin long, after binary, before binary"
+    suffix = f"doc {kind}, tag long, at int, begin long, after binary, before binary, fewest short, most short"
     same = docs["doc"].eqNullSafe(places["doc"]) & (docs["tag"] == places["tag"])
     found = docs.join(places, same).select(docs["doc"], docs["tag"], "text", "places")
     order = ["begin", "after", "before", "doc", "tag", "at"]
@@ -158,7 +170,9 @@ def shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
         for pair in (common(row - 1), common(row + 1)):
             ends |= (pair[1][:, None] >= r) & (pair[0][:, None] < l)
         whole = shares(((before[row] != 0).sum(axis=1), (after[row] != 0).sum(axis=1)))
-        at, lefts = np.nonzero(whole & np.where(known, ends, beyond))
+        fewest, most = (rows[c].to_numpy()[row][:, None] for c in ("fewest", "most"))
+        # Each window is looked at once, from its own minimiser.
+        at, lefts = np.nonzero(whole & (fewest <= l) & (l <= most) & np.where(known, ends, beyond))
         windows = _window_hashes(begin[row], before[row], after[row], at, lefts)
 
         place = rows["at"].to_numpy()[row]
