@@ -22,13 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a table stored in fewer splittable pieces than there are cores one
-    partition per core, so row-wise typing and tokenising use the whole cluster.
+    """Give a small table that lies in one file one partition per core.
 
-    Large tables are already read as many partitions and pass through unchanged.
+    Such a file often has a single row group, which one task would type and
+    tokenise alone.  Tables of several files pass through unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and len(df.inputFiles()) == 1:
         return df.repartition(cores)
     return df
 

@@ -115,6 +115,10 @@ def test_busy_second_split_gives_every_pair_once(spark):
     got = sorted((r["id"], r["eid"]) for r in pairs.collect())
     expected = sorted((i, e) for i in range(30) for e in range(6) if (i < 25) == (e < 4))
     assert got == expected
+    # The same pairs with the long side on the right.
+    turned = same_second_pairs(right.withColumnRenamed("eid", "id"), left.withColumnRenamed("id", "eid"),
+                               {"id": "id"}, {"eid": "eid"}, split_rows=3)
+    assert sorted((r["eid"], r["id"]) for r in turned.collect()) == expected
 
 
 def test_project_positions_picks_by_position(spark):
@@ -125,7 +129,7 @@ def test_project_positions_picks_by_position(spark):
 
 
 def test_user_join_without_broadcast_splits_hot_names(spark, data_dir):
-    from sentinelle.operators.joins import with_users
+    from sentinelle.operators.joins import count_with_users, with_users
     from sentinelle.sources.tables import typed_table
 
     root = str(data_dir / "odd")
@@ -134,3 +138,4 @@ def test_user_join_without_broadcast_splits_hot_names(spark, data_dir):
     broadcast = with_users(activity, users, *cols)
     split = with_users(activity, users, *cols, broadcast_limit=0, split_rows=50)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, broadcast.collect()))
+    assert count_with_users(activity, users, "n").first()["n"] == broadcast.count()
