@@ -96,7 +96,8 @@ def score_requests(spark: SparkSession, incoming: DataFrame, encoders: DataFrame
     """(request_id, status, mean_rate, p05, p95, p_error) for every incoming row."""
     typed = scoring_inputs(incoming)
     ok = typed.where(F.col("status") == "ok")
-    summary = summarise_draws(posterior_rates(spark, ok, encoders, weights, error_users))
+    feats, layout, names = score_features(spark, ok, encoders, error_users)
+    summary = summarise_draws(ok, feats, weights.where(F.col("draw") > 0), names, layout)
     return typed.select("request_id", "status").join(summary, "request_id", "left").select(
         "request_id", "status", "mean_rate", "p05", "p95", "p_error")
 
