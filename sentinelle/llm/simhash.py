@@ -190,7 +190,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest key stays."""
-    groups = near_duplicates(docs, shingle, radius, key, text)
-    dropped = groups.where(named(key) != F.col("component_id")).select(named(key))
-    return docs.join(dropped, key, "left_anti")
+    """The documents without near duplicates: of each component, the one row with the smallest key stays.
+
+    Rows are told apart even if their keys are not: of several with the smallest key
+    one stays, null keys come after all others, and a row is never dropped because
+    another text has the same key.
+    """
+    # The numbers are written with the rows, as they could differ when computed again.
+    rows = written(docs.withColumn("_numbered_row", F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), F.col("_numbered_row").alias("row"))
+    groups = near_duplicates(rows.select(rank.alias("_rank"), named(text)), shingle, radius, "_rank", text)
+    dropped = groups.where("_rank.row != component_id.row").select(F.col("_rank.row").alias("_numbered_row"))
+    return rows.join(dropped, "_numbered_row", "left_anti").select(*map(named, docs.columns))

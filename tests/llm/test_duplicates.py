@@ -86,6 +86,16 @@ def test_near_duplicates_match_all_pairs(spark, prose, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == {r["component_id"] for r in rows.values()}
 
 
+def test_one_row_stays_of_each_component_whatever_the_keys(spark, prose):
+    a, b, c, d, e = (prose(300 + i, 80) for i in range(5))
+    rows = [(1, a), (1, a), (2, a.upper())]  # the smallest key is repeated
+    rows += [(3, b), (4, b), (4, c)]  # key 4 is used for two texts
+    rows += [(None, d), (None, d), (None, e), (9, e), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = sorted(((r["doc_id"], r["text"]) for r in simhash.keep_one(docs).collect()), key=str)
+    assert kept == sorted([(1, a), (3, b), (4, c), (None, d), (9, e)], key=str)
+
+
 def test_near_duplicates_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(none).count() == 0
