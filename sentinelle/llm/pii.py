@@ -82,6 +82,8 @@ class Mentions(NamedTuple):
     links: np.ndarray
 
 
+#: The label of phone numbers, and the digits that a mention of one has at least.
+PHONE, LEAST_DIGITS = KINDS.index("phone") + 1, 7
 #: Digits up to 20, dots up to 4, and whether there is an @, a plus, a bracket, a space or hyphen, a check digit.
 FEATURES = 21 + 5 + 5
 
@@ -104,8 +106,10 @@ def mentions(text: str, known: list[Span]) -> Mentions:
                 others.append((start - opened, high - len(piece) + len(piece.rstrip(" .(+-"))))
     free = [(0, a, b) for a, b in others if not any(s < b and e > a for s, e in covered)]
     nodes = sorted([(kind + 1, a, b) for kind, a, b in known] + free, key=lambda x: x[1:])
-    rows, links, last = np.zeros((len(nodes), FEATURES), np.float32), [], {}
-    for i, (_, a, b) in enumerate(nodes):
+    rows, links, last = np.zeros((len(nodes), FEATURES), np.float32), set(), {}
+    phones = {_dialled(text[a:b]): i for i, (kind, a, b) in enumerate(nodes) if kind == PHONE}
+    endings = {number[-n:]: i for number, i in phones.items() for n in range(LEAST_DIGITS, len(number) + 1)}
+    for i, (kind, a, b) in enumerate(nodes):
         piece = text[a:b]
         digits = _NOT_DIGIT.sub("", piece)
         rows[i, min(len(digits), 20)] = 1
@@ -113,9 +117,21 @@ def mentions(text: str, known: list[Span]) -> Mentions:
         rows[i, 26:] = "@" in piece, "+" in piece, "(" in piece, " " in piece or "-" in piece, 16 <= len(digits) <= 19 and luhn(digits)
         name = piece.partition("@")[0].lower() if "@" in piece else digits[-10:]
         if name in last:
-            links.append((last[name], i))
+            links.add((last[name], i))
         last[name] = i
-    return Mentions([(a, b) for _, a, b in nodes], rows, np.array([k for k, _, _ in nodes], np.int64), np.array(links, np.int64).reshape(-1, 2))
+        if phones and not kind and "@" not in piece:
+            # A phone number with fewer digits in front than in its regular form, or with more.
+            number = _dialled(piece)
+            longer = (phones.get(number[-n:]) for n in range(LEAST_DIGITS, min(len(number), 15) + 1))
+            phone = endings.get(number, next((p for p in longer if p is not None), None))
+            if phone is not None:
+                links.add((min(phone, i), max(phone, i)))
+    return Mentions([(a, b) for _, a, b in nodes], rows, np.array([k for k, _, _ in nodes], np.int64), np.array(sorted(links), np.int64).reshape(-1, 2))
+
+
+def _dialled(number: str) -> str:
+    """The digits without leading zeros, which depend on where one calls from."""
+    return _NOT_DIGIT.sub("", number).lstrip("0")
 
 
 class Model(NamedTuple):

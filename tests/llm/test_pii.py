@@ -61,3 +61,15 @@ def test_redaction(spark):
     assert found[60] == "Ring [PHONE] today. The number [PHONE] is free, 123-456-7890 is not ours."
     assert (found[61], found[62], found[63], found[64]) == (None, "", "no data", "[CARD] é [EMAIL]")
     assert pii.redact(docs.limit(0), pii.fit(docs.limit(0))).count() == 0
+
+
+def test_phone_numbers_are_found_again_with_other_digits_in_front(spark):
+    docs, _ = documents(spark)
+    model = pii.fit(docs)
+    for text, expected in {
+        "Ring +33 6 12 34 56 78 today, or 06 12 34 56 78, not 06 12 34 56 79.": "Ring [PHONE] today, or [PHONE], not 06 12 34 56 79.",
+        "Ring 06 12 34 56 78 today, abroad +33 6 12 34 56 78.": "Ring [PHONE] today, abroad [PHONE].",
+        "Ring +1 (407) 555-7210 today, or 555-7210, not 555-7211.": "Ring [PHONE] today, or [PHONE], not 555-7211.",
+        "Ring +298 123456 today, or 011 298 123456.": "Ring [PHONE] today, or [PHONE].",
+    }.items():
+        assert pii.redacted(text, model) == expected
