@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, nearest, packing, passages, pii, quality, simhash, token_counts, token_files, toxicity
+from . import common_lines, contamination, nearest, packing, passages, pii, quality, simhash, token_counts, token_files, toxicity
 from .storage import new_folder, prepare
 
 
@@ -104,3 +104,9 @@ def packed(docs: DataFrame) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.cut_documents(docs, tokenizer("word_bpe_49k.json"), size=2048, end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing.Limits(tokens=2048))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document stand in 10 documents or more, and a digest of the text that is left without them."""
+    found = common_lines.drop_common_lines(table(spark, root, "documents").select("doc_id", "text"), least_docs=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -30,7 +30,8 @@ _PART = "part int, name string, id_bytes int, documents long, tokens long"
 _READ_TOKENS = 1 << 20
 
 
-def _files(folder: str) -> tuple[pafs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder in the cluster's shared storage, and the folder's path there."""
     if folder.startswith("/"):
         folder = f"file://{folder}"
     elif folder.startswith("file:/") and not folder.startswith("file://"):
@@ -50,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         kind = np.uint16 if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-        files, path = _files(folder)
+        files, path = open_folder(folder)
         files.create_dir(path, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
@@ -94,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _files(folder)
+        files, path = open_folder(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             mapped = [np.frombuffer(files.open_input_file(f"{path}/{part['name']}.{kind}").read_buffer(), dtype) for kind, dtype in (("tokens", f"<u{part['id_bytes']}"), ("offsets", "<i8"), ("keys", "<i8"))]
             tokens, offsets, keys = mapped
