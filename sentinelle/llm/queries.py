@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import common_lines, contamination, nearest, packing, passages, pii, quality, simhash, token_counts, token_files, toxicity
+from . import common_lines, contamination, conversations, nearest, packing, passages, pii, quality, simhash, token_counts, token_files, toxicity
 from .storage import new_folder, prepare
 
 
@@ -110,3 +110,13 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines of each document stand in 10 documents or more, and a digest of the text that is left without them."""
     found = common_lines.drop_common_lines(table(spark, root, "documents").select("doc_id", "text"), least_docs=10)
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def conversation_repairs(rows: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, the cheapest edits that repair it, and a digest of the result."""
+    found = conversations.repair_conversations(rows)
+    line = F.struct("turn", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = found.rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(line)).alias("lines")).select(
+        F.col("conv_id").alias("repaired"), F.sha2(F.array_join("lines.line", "\n"), 256).alias("digest"))
+    both = found.report.join(digests, F.col("conv_id").eqNullSafe(F.col("repaired")), "left")
+    return both.select(*found.report.columns, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
