@@ -30,7 +30,7 @@ class Settings(NamedTuple):
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 0.09
+    l1: float = 0.27
     l2: float = 1.0
     passes: int = 5
 
@@ -81,6 +81,37 @@ def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings = Setti
     return Model(kept.astype(np.uint32), w[kept], intercept)
 
 
+def train_scaled(rows: list[np.ndarray], labels: np.ndarray, settings: Settings = Settings(), folds: int = 3) -> Model:
+    """Train on all rows, with scores scaled to be probabilities.
+
+    The L1 term keeps scores of rare labels too low.  Models trained without a fold
+    each score it, and the slope and intercept that fit these scores best are put into the weights.
+    """
+    model = train(rows, labels, settings)
+    if not 0 < labels.sum() < len(labels):
+        return model
+    fold, scores = np.arange(len(rows)) % folds, np.zeros(len(rows))
+    for out in range(folds):
+        inner = train([x for x, f in zip(rows, fold) if f != out], labels[fold != out], settings)
+        weights = np.zeros(1 << BITS, np.float32)
+        weights[inner.features] = inner.weights
+        scores[fold == out] = [weights[x].sum() + inner.intercept for x, f in zip(rows, fold) if f == out]
+    slope, intercept = _logistic(scores, labels)
+    return Model(model.features, (slope * model.weights).astype(np.float32), slope * model.intercept + intercept) if slope > 0 else model
+
+
+def _logistic(scores: np.ndarray, labels: np.ndarray, pull: float = 0.1) -> tuple[float, float]:
+    """Slope and intercept of the labels' log-odds by the scores, drawn a little towards the scores themselves."""
+    x, found, start = np.stack([scores, np.ones(len(scores))], axis=1), np.array([1.0, 0.0]), np.array([1.0, 0.0])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(2), x.T @ (labels - p) - pull * (found - start))
+        found = found + np.clip(step, -1, 1)
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(found[0]), float(found[1])
+
+
 def distinct_features(texts: Texts) -> list[np.ndarray]:
     """Each text's features, once each and sorted."""
     found, rows = features(texts)
@@ -99,13 +130,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = T
         return [x.tobytes() for x in distinct_features(texts)]
 
     def learn(xs: list[bytes], ys: list[int]) -> bytes:
-        return pickle.dumps(tuple(train([np.frombuffer(x, np.uint32) for x in xs], np.array(ys, float), settings)))
+        return pickle.dumps(tuple(train_scaled([np.frombuffer(x, np.uint32) for x in xs], np.array(ys, float), settings)))
 
     return Model(*pickle.loads(fit_in_one_task(labelled_sample(docs, labels, label, limit, key, text), describe, learn)))
 
 
 def score(docs: DataFrame, model: Model, name: str = "toxicity", text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the probability, from 0 to 1, that each whole text is toxic; empty and null texts get that of the intercept."""
+    """Add the probability, from 0 to 1, that each whole text is toxic; empty and null texts get that of the intercept.
+
+    Each row is scored by itself: repeated rows get equal scores, and long texts count all their words.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     tables: list[np.ndarray] = []
 
