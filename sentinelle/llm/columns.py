@@ -16,6 +16,14 @@ def named(name: str):
     return F.col(f"`{name}`")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has a column of that name, in whatever case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def schema_of(df: DataFrame, names: Sequence[str], added: Sequence[tuple[str, str]] = ()) -> str:
     kinds = [(n, df.schema[n].dataType.simpleString()) for n in names]
     return ", ".join(f"`{n}` {kind}" for n, kind in [*kinds, *added])
@@ -29,7 +37,7 @@ def add_columns(docs: DataFrame, compute: Callable[[Texts], Sequence[pa.Array]],
     """
     names = [name for name, _ in added]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    source = text if text in kept and dict(docs.dtypes)[text] == "string" else "_text"
+    source = text if text in kept and dict(docs.dtypes)[text] == "string" else free_name(docs, "_text")
     sent = docs.select(*map(named, kept), *([] if source in kept else [named(text).cast("string").alias(source)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

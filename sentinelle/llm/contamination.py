@@ -142,18 +142,21 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10, tex
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents with each shared passage cut out, from its first word to its last; the rest of the text stays as it is."""
-    found = find_passages(docs, benchmark, n, text, item=item, item_text=item_text)
+    columns = docs.columns
+    whole = f"_{columns.index(text)}"
+    marked = docs.select(*(named(c).alias(f"_{i}") for i, c in enumerate(columns)))
+    found = find_passages(marked, benchmark, n, whole, item=item, item_text=item_text)
 
     def cut(batches):
         for batch in batches:
             kept = []
-            for value, passages in zip(batch.column(text).to_pylist(), batch.column("passages").to_pylist()):
+            for value, passages in zip(batch.column(whole).to_pylist(), batch.column("passages").to_pylist()):
                 if passages:
                     data = texts_of(pa.array([value], pa.string()))
                     words = find_words(data, ALPHANUMERIC)
                     edges = [0, *(int(x) for p in passages for x in (words.starts[p["first"]], words.ends[p["end"] - 1])), len(data.data)]
                     value = b"".join(data.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
                 kept.append(value)
-            yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(kept, pa.string()))
+            yield batch.set_column(batch.schema.get_field_index(whole), whole, pa.array(kept, pa.string()))
 
-    return found.mapInArrow(cut, found.schema).select(*(named(c) for c in docs.columns if c in found.columns))
+    return found.mapInArrow(cut, found.schema).select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(columns)))

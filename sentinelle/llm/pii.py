@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import add_columns, named
+from .columns import add_columns, free_name, named
 from .samples import fit_in_one_task
 from .words import Texts
 
@@ -34,7 +35,7 @@ _NUMBERS = re.compile(r"[0-9+][0-9 .()-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD_AT = re.compile(r"[^\s@]*@[^\s@]*")
+_WORD_AT = re.compile(r"(?:(?<![^\s@])[^\s@]*+)?@[^\s@]*")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, int]
@@ -65,7 +66,7 @@ def regular_spans(text: str) -> list[Span]:
         a, b = numbers.span()
         if b - a < 7:
             continue
-        found += [(1, *m.span()) for m in _IP.finditer(text, a, b) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in _IP.finditer(text, a, b) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         if b - a >= 16:
             found += [(2, *m.span()) for m in _CARD.finditer(text, a, b) if 16 <= len(d := _NOT_DIGIT.sub("", m[0])) <= 19 and luhn(d)]
         if text[a] == "+":
@@ -90,21 +91,30 @@ FEATURES = 21 + 5 + 5
 
 def mentions(text: str, known: list[Span]) -> Mentions:
     """Regular forms, and all other words with an @ and numbers of 7 digits or more."""
-    covered = sorted((a, b) for _, a, b in known)
+    covered: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in known):
+        if covered and a < covered[-1][1]:
+            a, b = covered[-1][0], max(b, covered.pop()[1])
+        covered.append((a, b))
+    begins, ends = [a for a, _ in covered], [b for _, b in covered]
+
+    def inside(a: int, b: int) -> list[tuple[int, int]]:
+        return covered[bisect_right(ends, a) : bisect_left(begins, b)]
+
     others = [m.span() for m in _WORD_AT.finditer(text)] if "@" in text else []
     for numbers in _NUMBERS.finditer(text):
         a, b = numbers.span()
         if b - a < 7:
             continue
         # What the regular forms leave of a run of numbers.
-        edges = [a, *(x for s, e in covered if s < b and e > a for x in (s, e)), b]
+        edges = [a, *(x for span in inside(a, b) for x in span), b]
         for low, high in zip(edges[::2], edges[1::2]):
             piece = text[low:high] if low < high else ""
             if len(_NOT_DIGIT.sub("", piece)) >= 7:
                 start = low + len(piece) - len(piece.lstrip(" .)-"))
                 opened = start and text[start - 1] == "(" and piece.count(")") > piece.count("(")
                 others.append((start - opened, high - len(piece) + len(piece.rstrip(" .(+-"))))
-    free = [(0, a, b) for a, b in others if not any(s < b and e > a for s, e in covered)]
+    free = [(0, a, b) for a, b in others if not inside(a, b)]
     nodes = sorted([(kind + 1, a, b) for kind, a, b in known] + free, key=lambda x: x[1:])
     rows, links, last = np.zeros((len(nodes), FEATURES), np.float32), set(), {}
     phones = {_dialled(text[a:b]): i for i, (kind, a, b) in enumerate(nodes) if kind == PHONE}
@@ -246,7 +256,8 @@ def find_personal_data(docs: DataFrame, model: Model | None = None, text: str =
     """Add ``regular`` and ``personal``: the spans the patterns find, and those with what the field adds.
 
     Spans hold kind, start and end in characters, by kind (in the order of ``KINDS``) and start.
-    Null and empty texts have none.  Without a model both columns are equal.
+    Null and empty texts have none.  Without a model both columns are equal.  Each row is
+    judged by itself, so repeated rows get the same spans; long texts are read whole, in time that grows with their length.
     """
 
     def compute(texts: Texts) -> list[pa.Array]:
@@ -265,9 +276,10 @@ def redact(docs: DataFrame, model: Model | None = None, text: str = "text") -> D
     def compute(texts: Texts) -> list[pa.Array]:
         return [pa.array([redacted(texts.text(i).decode(), model) for i in range(len(texts.offsets) - 1)], pa.string())]
 
-    columns = docs.columns
-    found = add_columns(docs.withColumn("_missing", named(text).isNull()).withColumnRenamed(text, "_text"), compute, [(text, "string")], "_text", ["_missing", *(c for c in columns if c != text)])
-    return found.withColumn(text, F.when(~F.col("_missing"), named(text))).select(*map(named, columns))
+    columns, missing, whole = docs.columns, free_name(docs, "_missing"), free_name(docs, "_whole")
+    sent = docs.withColumn(missing, named(text).isNull()).withColumnRenamed(text, whole)
+    found = add_columns(sent, compute, [(text, "string")], whole, [missing, *(c for c in columns if c != text)])
+    return found.withColumn(text, F.when(~named(missing), named(text))).select(*map(named, columns))
 
 
 def redacted(text: str, model: Model | None) -> str:

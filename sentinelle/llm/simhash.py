@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import add_columns, named
+from .columns import add_columns, free_name, named
 from .components import connected_components
 from .storage import written
 from .words import Texts
@@ -197,8 +197,9 @@ def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc
     another text has the same key.
     """
     # The numbers are written with the rows, as they could differ when computed again.
-    rows = written(docs.withColumn("_numbered_row", F.monotonically_increasing_id()), "numbered-documents")
-    rank = F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), F.col("_numbered_row").alias("row"))
+    number = free_name(docs, "_numbered_row")
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    rank = F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), named(number).alias("row"))
     groups = near_duplicates(rows.select(rank.alias("_rank"), named(text)), shingle, radius, "_rank", text)
-    dropped = groups.where("_rank.row != component_id.row").select(F.col("_rank.row").alias("_numbered_row"))
-    return rows.join(dropped, "_numbered_row", "left_anti").select(*map(named, docs.columns))
+    dropped = groups.where("_rank.row != component_id.row").select(F.col("_rank.row").alias(number))
+    return rows.join(dropped, number, "left_anti").select(*map(named, docs.columns))

@@ -53,7 +53,7 @@ def test_clean_documents_stay_as_they_are(tables):
     left = without_contaminated(docs, benchmark)
     assert left.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in left.collect()} == clean
-    cut = {r["doc_id"]: r["text"] for r in cut_passages(docs.drop("items", "n_words"), benchmark).collect()}
+    cut = {r["doc_id"]: r["text"] for r in cut_passages(docs, benchmark).collect()}
     assert {k: cut[k] for k in clean} == clean
     assert words(cut[10]) == words(rows[10][1])[:20] + words(rows[10][1])[45:65]
 

@@ -5,6 +5,12 @@ All numbers and addresses here are made up for the test.
 
 import random
 import re
+import time
+from itertools import product
+
+import numpy as np
+
+from pyspark.sql import functions as F
 
 from sentinelle.llm import pii
 
@@ -30,6 +36,31 @@ def test_regular_forms_match_the_plain_patterns():
         assert pii.regular_spans(text) == plain_spans(text), text
     for text in ("4" * 20_000, "1." * 20_000, "a" * 50_000 + "@", "a@" * 20_000, "+" * 20_000):
         pii.regular_spans(text)
+    assert pii.regular_spans("0" * 5000 + "1.1.1.1") == [(1, 0, 5007)]
+
+
+def test_long_logs_take_time_in_proportion():
+    log = "".join(f"10.0.{i % 256}.1 GET /item/{10**8 + i} by user{i}@mail.example\n" for i in range(100_000)) + "x" * 1_000_000
+    begin = time.process_time()
+    found = pii.mentions(log, pii.regular_spans(log))
+    assert len(found.spans) == 300_000
+    assert time.process_time() - begin < 60
+
+
+def test_messages_agree_with_all_labellings():
+    draw = np.random.default_rng(0)
+    model = pii.Model(draw.normal(size=(pii.FEATURES, 5)), draw.normal(size=(5, 5)) / 4, 0.5)
+    for links in ([], [(0, 2)], [(0, 3), (1, 3)]):
+        features = draw.integers(0, 2, (4, pii.FEATURES)).astype(np.float32) / 4
+        found = pii.Mentions([], features, np.array([0, 2, 0, 0]), np.array(links, np.int64).reshape(-1, 2))
+        exact = np.zeros((4, 5))
+        for labels in product(range(5), repeat=4):
+            if labels[1] == 2:
+                total = sum(features[i] @ model.single[:, k] for i, k in enumerate(labels)) + sum(model.chain[a, b] for a, b in zip(labels, labels[1:])) + sum(model.same * (labels[a] == labels[b]) for a, b in links)
+                exact[range(4), labels] += np.exp(total)
+        exact /= exact.sum(axis=1, keepdims=True)
+        # Exact without loops, near where links close one.
+        assert np.abs(pii.label(found, model, 100) - exact).max() < (0.03 if links else 1e-6)
 
 
 def documents(spark):
@@ -55,6 +86,7 @@ def test_field_adds_repeated_mentions_and_keeps_regular_ones(spark):
 
 def test_redaction(spark):
     docs, texts = documents(spark)
+    docs = docs.withColumns({"_text": F.lit(1), "_Missing": F.lit(2), "_whole": F.lit(3)})
     redacted = pii.redact(docs, pii.fit(docs))
     assert redacted.columns == docs.columns
     found = {r["doc_id"]: r["text"] for r in redacted.collect()}
