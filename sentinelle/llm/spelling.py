@@ -28,6 +28,8 @@ from .words import chunks
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Words that one index holds, about.
 INDEX_WORDS = 40_000
+#: Words that ask an index at the same time.
+ASKED_WORDS = 5_000
 #: Text whose words are counted together before they are sent on.
 COUNTED_BYTES = 8 << 20
 
@@ -158,7 +160,10 @@ def near_words(words: DataFrame) -> DataFrame:
         known = rows[rows["here"]].drop_duplicates("spelled")
         asking = rows[rows["asks"]]
         names, spelled, count = known["spelled"].tolist(), asking["spelled"].tolist(), known["n"].to_numpy()
-        a, b = WordIndex(names).one_error(spelled, asking["shared"].to_numpy(np.int64)) if names and spelled else (np.zeros(0, np.int64),) * 2
+        index, shared, found = WordIndex(names), asking["shared"].to_numpy(np.int64), [np.zeros((2, 0), np.int64)]
+        for low in range(0, len(spelled), ASKED_WORDS):
+            found.append(np.stack(index.one_error(spelled[low : low + ASKED_WORDS], shared[low : low + ASKED_WORDS])) + [[low], [0]])
+        a, b = np.concatenate(found, axis=1)
         if key[0]:
             names, spelled = ([w[::-1] for w in some] for some in (names, spelled))
         pairs = pd.DataFrame({"word": [spelled[i] for i in a], "n": asking["n"].to_numpy()[a], "near": [names[i] for i in b], "near_n": count[b]})
