@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinelle.llm import contamination, pii, queries, simhash, toxicity
+from sentinelle.llm.columns import free_name, named
 from sentinelle.llm.storage import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = toxicity.fit(docs, queries.table(spark, root, "labels"))
-    return toxicity.score(docs, model, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "_toxicity")
+    return toxicity.score(docs, model, score).where(named(score) < 0.5).select(*map(named, docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +36,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
-    return pii.redact(docs, pii.fit(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = pii.redact(docs, pii.fit(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
