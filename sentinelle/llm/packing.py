@@ -9,6 +9,7 @@ places and free attention cost, among those where it fits in all three.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .columns import free_name, named, schema_of
 from .storage import written
 from .tokenize import encoder
 from .words import chunks
@@ -111,17 +113,28 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), length: str = "length", g
     """Add ``sequence_id`` and ``offset`` (place in the sequence, gapless from 0) to every piece.
 
     Pieces are dealt at random into groups of about ``group_pieces``, each packed
-    by one task; the last, partly filled sequence of each group is all that is lost
-    against packing everything at once.  Null lengths count as 0.  Columns of the
-    two names are replaced.
+    by one task.  The emptiest sequence of each group is opened again, and their
+    pieces are packed together in the same way, until one group holds them all.
+    Null lengths count as 0.  Columns of the two names are replaced.
     """
     pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, -(-pieces.count() // group_pieces))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
-
-    def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_fit(rows[length].fillna(0).to_numpy(np.int64), limits)
-        return rows.drop(columns="_group").assign(sequence_id=key[0] * (1 << 32) + sequence, offset=offset)
-
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(pack_group, schema)
+    group, again = free_name(pieces, "_group"), free_name(pieces, "_again")
+    schema = f"{schema_of(pieces, pieces.columns)}, sequence_id long, offset long, `{again}` boolean"
+    done: list[DataFrame] = []
+    while True:
+        groups = max(1, -(-pieces.count() // group_pieces))
+        level = len(done) << 58
+
+        def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            lengths = rows[length].fillna(0).to_numpy(np.int64)
+            sequence, offset = best_fit(lengths, limits)
+            emptiest = np.bincount(sequence, lengths).argmin()
+            return rows.drop(columns=group).assign(sequence_id=level + (key[0] << 24) + sequence, offset=offset, **{again: (sequence == emptiest) & (groups > 1)})
+
+        dealt = pieces.withColumn(group, F.pmod(F.xxhash64(*map(named, pieces.columns)), F.lit(groups)))
+        packed = dealt.groupBy(group).applyInPandas(pack_group, schema)
+        if groups == 1:
+            return reduce(DataFrame.union, [*done, packed.drop(again)])
+        packed = written(packed, "packed-pieces")
+        done.append(packed.where(~named(again)).drop(again))
+        pieces = packed.where(named(again)).drop("sequence_id", "offset", again)

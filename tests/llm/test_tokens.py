@@ -48,6 +48,18 @@ def test_encoder_equals_whole_text_encoding(tokenizers, prose, name):
             assert list(zip(found.starts[part], found.ends[part])) == [(at[a], at[b]) for a, b in want.offsets]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_whose_sums_over_powers_collide(tokenizers, name):
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: "b", 98: "a"})
+    texts = [word, word.translate({97: "b", 98: "a"})]
+    encode = Encoder(str(tokenizers / name))
+    found = encode.encode(texts_of(pa.array(texts)))
+    for i, text in enumerate(texts):
+        assert found.ids[found.first[i] : found.first[i + 1]].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def documents(spark, prose):
     rows = [(i * 7 % 101, text) for i, text in enumerate([*ODD, None, *(prose(i, 40 * i) for i in range(30))])]
     rows.append((None, "no key"))
@@ -107,7 +119,10 @@ def test_section_tokens_add_up(spark, tokenizers, prose):
 def test_packing_is_complete_and_gapless(spark, tokenizers, prose):
     docs, rows = documents(spark, prose)
     path = str(tokenizers / "word_bpe_49k.json")
-    packed = pack(cut_documents(docs, path, 256, 0), Limits(256), group_pieces=40).collect()
+    pieces = cut_documents(docs, path, 256, 0).withColumn("_group", F.lit("a clashing column"))
+    packed = pack(pieces, Limits(256), group_pieces=40).collect()
+    together = pack(pieces, Limits(256)).select("sequence_id").distinct().count()
+    assert len({r["sequence_id"] for r in packed}) <= together + 1
     encode = Tokenizer.from_file(path)
     whole, sequences = defaultdict(bytes), defaultdict(list)
     for r in sorted(packed, key=lambda r: r["piece"]):
