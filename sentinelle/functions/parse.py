@@ -55,10 +55,20 @@ def parse_day(c: Column) -> Column:
 def parse_money(c: Column) -> Column:
     """Money text to ``decimal(18,2)``, rounded half away from zero to cents.
 
-    Text outside the accepted shape or beyond the decimal range gives null.
+    Text outside the accepted shape or beyond the decimal range gives null.  Very
+    large exponents are decided by their size, as no cast can write such numbers out.
     """
     t = strip(c)
-    return F.when(t.rlike(_MONEY), t.try_cast("decimal(18,2)"))
+
+    def digits(pattern: str) -> Column:
+        return F.length(F.regexp_extract(t, pattern, 1)).cast("long")
+
+    exponent = F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1)
+    far = F.when(exponent.startswith("-"), F.lit(-(10**12))).otherwise(F.lit(10**12))
+    power = F.when(exponent == "", F.lit(0).cast("long")).otherwise(F.coalesce(exponent.try_cast("long"), far))
+    nothing = ~t.rlike(r"^[+-]?[0.]*[1-9]") | (digits(r"^[+-]?(\d+)") + power < -2)
+    too_large = power - digits(r"\.(\d+)") > 16
+    return F.when(t.rlike(_MONEY), F.when(nothing, F.lit(0).cast("decimal(18,2)")).when(~too_large, t.try_cast("decimal(18,2)")))
 
 
 def parse_int(c: Column) -> Column:

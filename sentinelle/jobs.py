@@ -29,7 +29,7 @@ from .plans import model as model_plans
 from .sources import blocklog
 from .sources.ingest import TYPERS, kept
 from .sources.readers import read_table, table_path
-from .sources.store import Warehouse
+from .sources.store import Warehouse, new_run_id
 from .session import configure
 from .sources.tables import Sources, typed_table
 from .streaming import jobs as stream_jobs
@@ -320,6 +320,20 @@ def parse_block_logs(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("parsed_logs", wh.publish({"parsed_logs": blocklog.parse_bodies(read_table(spark, root, "log_exports"))}))
 
 
+def restore_exported_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all text exports with their source's own fields; also written as one table for each source.
+
+    Exports are parsed once; the tables ``exported_<source>`` are cut from the written records.
+    """
+    wh, run = Warehouse.for_source(spark, root), new_run_id()
+    restored = wh.write("exported_records", blocklog.restore_records(read_table(spark, root, "log_exports")), run, ["source"])
+    tables = {f"exported_{source}": blocklog.named_fields(restored, source) for source in blocklog.EXPORT_FIELDS}
+    for name, table in tables.items():
+        wh.write(name, table, run)
+    wh.commit(run, ["exported_records", *tables])
+    return restored.select("export_id", "source", "record_no", "cells")
+
+
 def export_block_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every typed row as a labelled-line record, written as one text folder per source."""
     src = Sources(spark, root)
@@ -444,6 +458,17 @@ def scoring_failure_feedback(spark: SparkSession, root: str, run_at: str = "2025
         F.count(F.lit(1)).alias("errors"), F.count_if(F.col("error_id") < 0).alias("scoring_failures"))
 
 
+def explain_request_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each incoming request's words, user and other inputs, with its expected errors as they are and without that input."""
+    return model_plans.explain_requests(spark, read_table(spark, root, "incoming_requests"), *_saved_model(spark, root),
+                                        labels.error_users(typed_table(spark, root, "errors")))
+
+
+def backtest_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """The saved model's forecasts for all logged requests and the errors that occurred, day by day."""
+    return model_plans.backtest(spark, *_typed(spark, root, "requests", "errors"), *_saved_model(spark, root))
+
+
 def high_risk_requests(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The n scored incoming requests most likely to come with errors.
 

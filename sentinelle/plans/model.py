@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..model import fit as fitting
 from ..model import laplace
 from ..model.features import request_features
-from ..model.forward import forward, poisson_loglik, summarise_draws
+from ..model.forward import forward, poisson_loglik, summarise_draws, without_each_input
 from ..model.layout import Layout, encoders_table, feature_names, read_layout
 from ..model.priors import cold_prior, warm_prior
 from ..model.store import parameter_rows, weight_table
@@ -102,6 +102,25 @@ def score_requests(spark: SparkSession, incoming: DataFrame, encoders: DataFrame
         "request_id", "status", "mean_rate", "p05", "p95", "p_error")
 
 
+def explain_requests(spark: SparkSession, incoming: DataFrame, encoders: DataFrame, weights: DataFrame,
+                     error_users: DataFrame) -> DataFrame:
+    """(request_id, kind, name, value, rate, rate_without): what each input does to a request's expected errors."""
+    ok = scoring_inputs(incoming).where(F.col("status") == "ok")
+    feats, _, names = score_features(spark, ok, encoders, error_users)
+    return without_each_input(feats, weights.where(F.col("draw") == 0), names)
+
+
+def backtest(spark: SparkSession, requests: DataFrame, errors: DataFrame, encoders: DataFrame, weights: DataFrame) -> DataFrame:
+    """(day, requests, daily_errors, forecast_errors, forecast_p_error): forecasts for logged requests beside the day's errors."""
+    feats, layout, names = score_features(spark, requests, encoders, labels.error_users(errors))
+    scores = summarise_draws(requests, feats, weights.where(F.col("draw") > 0), names, layout)
+    days = requests.select("request_id", F.to_date("ts").alias("day")).join(scores, "request_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("mean_rate").alias("forecast_errors"), F.avg("p_error").alias("forecast_p_error"))
+    happened = errors.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("daily_errors"))
+    return days.join(happened, "day", "left").select(
+        "day", "requests", F.coalesce("daily_errors", F.lit(0)).cast("long").alias("daily_errors"), "forecast_errors", "forecast_p_error")
+
+
 def failure_rows(scores: DataFrame, run_ts, service_account: str = SERVICE_ACCOUNT,
                  job_name: str = SCORING_JOB) -> DataFrame:
     """One error-log row per request that could not be scored."""

@@ -36,14 +36,23 @@ BLOCK_LABELS: dict[str, list[tuple[str, str]]] = {
     "users": [("UserID", "user_id"), ("Username", "username"), ("Nom", "full_name"), ("Courriel", "email"),
               ("Téléphone", "phone"), ("Adresse", "address"), ("Province", "province"), ("Accès", "access_level")],
 }
+# The fields that records of each source are restored with.
+EXPORT_FIELDS: dict[str, list[str]] = {
+    "errors": ["UserID", "Fichier", "Erreur", "Date", "Utilisateur", "Ligne"],
+    "requests": ["UserID", "Requête", "Date", "Utilisateur"],
+    "activity": ["UserID", "Utilisateur", "Activité", "Date", "Adresse IP"],
+    "invoices": ["ID", "Service", "Date", "Utilisateur", "Total de la facture"],
+    "expenses": ["ID", "Date", "Catégorie", "Fournisseur", "Dépenses", "Montant"],
+    "users": ["UserID", "Username", "Nom", "Courriel", "Téléphone", "Adresse", "Province", "Accès"],
+}
 RECORD_ID = {"errors": "error_id", "requests": "request_id", "activity": "activity_id",
              "invoices": "invoice_id", "expenses": "expense_id", "users": "user_id"}
 DATE_FORMATS = {"errors": "dd-MM-yyyy HH:mm:ss", "requests": "dd-MM-yyyy HH:mm:ss",
                 "activity": "dd/MM/yyyy HH:mm:ss", "invoices": "dd/MM/yyyy HH:mm:ss", "expenses": "dd/MM/yyyy"}
 
 
-def parse_bodies(exports: DataFrame, body_col: str = "body", keys: tuple[str, ...] = ("export_id", "source")) -> DataFrame:
-    """(keys..., record_no, field, value): one row per field of every kept record.
+def parse_records(exports: DataFrame, body_col: str = "body", keys: tuple[str, ...] = ("export_id", "source")) -> DataFrame:
+    """(keys..., record_no, entries): one row per kept record, with an array of its fields and their values.
 
     A record is the text between two separator lines.  Each line holding a colon
     splits at its first colon into field and value, both trimmed; lines without
@@ -68,9 +77,32 @@ def parse_bodies(exports: DataFrame, body_col: str = "body", keys: tuple[str, ..
         lambda e, i: ~F.exists(F.slice(F.col("entries"), i + 2, F.size(F.col("entries"))),
                                lambda later: later["field"] == e["field"]),
     )
-    return exploded.select(
-        *keys, (F.col("pos") + 1).cast("int").alias("record_no"), F.explode(last_wins).alias("e")
-    ).select(*keys, "record_no", F.col("e.field").alias("field"), F.col("e.value").alias("value"))
+    return exploded.select(*keys, (F.col("pos") + 1).cast("int").alias("record_no"), last_wins.alias("entries"))
+
+
+def parse_bodies(exports: DataFrame, body_col: str = "body", keys: tuple[str, ...] = ("export_id", "source")) -> DataFrame:
+    """(keys..., record_no, field, value): one row per field of every record of ``parse_records``."""
+    return parse_records(exports, body_col, keys).select(*keys, "record_no", F.explode("entries").alias("e")).select(*keys, "record_no", F.col("e.field").alias("field"), F.col("e.value").alias("value"))
+
+
+def restore_records(exports: DataFrame) -> DataFrame:
+    """(export_id, source, record_no, cells): each record of a known source, with the values of ``EXPORT_FIELDS`` in order.
+
+    A missing field gives null and other fields are left out.  Records stay where
+    they are parsed, so nothing is shuffled.
+    """
+    records = parse_records(exports.where(F.col("source").isin(*EXPORT_FIELDS)))
+    values = F.map_from_entries("entries")
+    cells = F.lit(None).cast("array<string>")
+    for source, fields in EXPORT_FIELDS.items():
+        cells = F.when(F.col("source") == source, F.array(*(F.try_element_at(values, F.lit(f)) for f in fields))).otherwise(cells)
+    return records.select("export_id", "source", "record_no", cells.alias("cells"))
+
+
+def named_fields(restored: DataFrame, source: str) -> DataFrame:
+    """The restored records of one source, each field in a column of its name."""
+    cells = [F.col("cells")[i].alias(field) for i, field in enumerate(EXPORT_FIELDS[source])]
+    return restored.where(F.col("source") == source).select("export_id", "record_no", *cells)
 
 
 def _render(source: str, column: str, dtype: str) -> Column:
