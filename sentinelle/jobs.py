@@ -439,21 +439,16 @@ def score_incoming_requests(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
-def record_scoring_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Append one error row per request that could not be scored, never twice."""
+def record_scoring_failures(spark: SparkSession, root: str, run_at: datetime = failures.RUN_AT) -> DataFrame:
+    """Append one error row of the time ``run_at`` per request that could not be scored, never twice."""
     wh = Warehouse.for_source(spark, root)
-    return failures.record(spark, wh, model_plans.scoring_inputs(read_table(spark, root, "incoming_requests")))
+    return failures.record(spark, wh, model_plans.scoring_inputs(read_table(spark, root, "incoming_requests")), run_at)
 
 
-def scoring_failure_feedback(spark: SparkSession, root: str, run_at: str = "2025-06-30 23:59:59") -> DataFrame:
-    """Errors per day once requests that cannot be scored are recorded as errors of the time ``run_at``.
-
-    These failures are kept in a table of their own, apart from those recorded at the real time of a run.
-    """
-    wh, table = Warehouse.for_source(spark, root), "dated_scoring_failures"
-    inputs = model_plans.scoring_inputs(read_table(spark, root, "incoming_requests"))
-    failures.record(spark, wh, inputs, datetime.fromisoformat(run_at), table)
-    errors = failures.with_failures(spark, wh, typed_table(spark, root, "errors"), table)
+def scoring_failure_feedback(spark: SparkSession, root: str, run_at: datetime = failures.RUN_AT) -> DataFrame:
+    """Errors per day, as training reads them, once requests that cannot be scored are recorded as errors of the time ``run_at``."""
+    record_scoring_failures(spark, root, run_at)
+    errors = failures.with_failures(spark, Warehouse.for_source(spark, root), typed_table(spark, root, "errors"))
     return errors.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("errors"), F.count_if(F.col("error_id") < 0).alias("scoring_failures"))
 

@@ -138,9 +138,14 @@ def write_blocks(blocks: DataFrame, path: str) -> None:
 
 
 def read_block_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file, source, body) for block files written by ``write_blocks``: one row per file."""
-    df = spark.read.text(path, wholetext=True)
-    return df.select(F.input_file_name().alias("file"), "source", F.col("value").alias("body"))
+    """(export_id, file, source, body) for block files written by ``write_blocks``: one row per record.
+
+    Records end at their separator line, where Spark may also cut a file, so many
+    tasks read one large file and none holds more than a record.  ``export_id`` tells records apart.
+    """
+    end = f"\n{SEPARATOR}\n"
+    df = spark.read.text(path, lineSep=end)
+    return df.select(F.monotonically_increasing_id().alias("export_id"), F.input_file_name().alias("file"), "source", F.concat("value", F.lit(end)).alias("body"))
 
 
 def records_to_columns(fields: DataFrame, labels: list[tuple[str, str]],

@@ -1,5 +1,6 @@
 """Labelled-line exports: tolerant parsing and the write/read round trip."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentinelle import jobs
@@ -35,7 +36,7 @@ def test_export_reads_back(spark, data_dir):
     blocks = jobs.export_block_logs(spark, root)
     wh = Warehouse.for_source(spark, root)
     files = blocklog.read_block_files(spark, f"{wh.root}/block_text")
-    parsed = blocklog.parse_bodies(files, keys=("file", "source"))
+    parsed = blocklog.parse_bodies(files)
     # One record per exported row, for every source.
     per_source = {r["source"]: r["n"] for r in blocks.groupBy("source").agg(F.count("*").alias("n")).collect()}
     read_back = {
@@ -46,7 +47,7 @@ def test_export_reads_back(spark, data_dir):
     # Request texts come back escaped, one line each, and trimmed.
     texts = parsed.where((F.col("source") == "requests") & (F.col("field") == "Requête"))
     ids = parsed.where((F.col("source") == "requests") & (F.col("field") == "UserID"))
-    back = texts.alias("t").join(ids.alias("i"), ["file", "record_no"]).select(
+    back = texts.alias("t").join(ids.alias("i"), ["export_id", "record_no"]).select(
         F.col("i.value").cast("long").alias("request_id"), F.col("t.value").alias("text"))
     requests = jobs.ingest_request_log(spark, root)
     from sentinelle.functions.parse import strip
@@ -87,3 +88,17 @@ def test_records_become_columns(spark):
     cols = blocklog.records_to_columns(blocklog.parse_bodies(df), [("UserID", "request_id"), ("Date", "ts"), ("Nom", "name")])
     got = sorted(tuple(r) for r in cols.collect())
     assert got == [(7, 1, "1", "y", None), (7, 2, "2", None, "Ana")]
+
+
+@pytest.mark.parametrize("size", ["64", "100m"])
+def test_block_files_are_read_in_parts(spark, tmp_path, size):
+    rows = [(i, "a.py", f"lost {i}\n{SEP}\nin: line", None, "léa", i) for i in range(300)]
+    errors = spark.createDataFrame(rows, "error_id long, file string, message string, ts timestamp_ntz, username string, line int")
+    blocklog.write_blocks(blocklog.format_blocks("errors", errors).coalesce(1), str(tmp_path / "text"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        records = blocklog.parse_records(blocklog.read_block_files(spark, str(tmp_path / "text")))
+        found = sorted((int(v["UserID"]), v["Utilisateur"], v["Ligne"]) for v in (dict(map(tuple, r["entries"])) for r in records.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(i, "léa", str(i)) for i in range(300)]

@@ -1,5 +1,7 @@
 """Extreme values, and tables that must outlast a later or failed run."""
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from sentinelle import jobs
 from sentinelle.functions.parse import parse_day, parse_day_time
 from sentinelle.operators import context
+from sentinelle.plans import failures
 from sentinelle.plans.load import QUARANTINE
 from sentinelle.sources.store import Warehouse, read_if_written
 
@@ -59,5 +62,16 @@ def test_scoring_failures_count_as_errors_of_their_day(spark, data_dir):
     failed = jobs._scores(spark, root).where("status != 'ok'").count()
     first = {tuple(r) for r in jobs.scoring_failure_feedback(spark, root).collect()}
     assert sum(n for _, _, n in first) == failed > 0
-    assert {tuple(r) for r in jobs.scoring_failure_feedback(spark, root, "2025-01-01 00:00:00").collect()} == first
+    assert {tuple(r) for r in jobs.scoring_failure_feedback(spark, root, datetime(2025, 1, 1)).collect()} == first
     assert sum(n for _, n, _ in first) == failed + jobs.typed_table(spark, root, "errors").count()
+
+
+def test_runs_at_once_count_each_failure_once(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    scores = spark.createDataFrame([(1, "bad_date"), (2, "ok"), (3, "bad_date")], "request_id long, status string")
+    first = failures.record(spark, wh, scores, datetime(2025, 1, 2))
+    assert sorted(r["request_id"] for r in first.collect()) == [1, 3]
+    # What a second run appends that looked at the table before the first had written.
+    failures.record(spark, Warehouse(spark, str(tmp_path / "other")), scores, datetime(2025, 1, 1)).write.mode("append").parquet(f"{wh.root}/{failures.FAILURES}")
+    assert sorted((r["request_id"], r["ts"]) for r in failures.recorded(spark, wh).collect()) == [(1, datetime(2025, 1, 1)), (3, datetime(2025, 1, 1))]
+    assert failures.record(spark, wh, scores).count() == 0
