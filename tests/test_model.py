@@ -106,8 +106,7 @@ def _largest_partial(ts, theta, mean, width=1e-4):
     pre = x @ w1.T + b1
     h = np.maximum(pre, 0)
     left = y - np.exp(h @ w2 + b2)
-    slope = np.where(np.any(w1, axis=1), np.clip((pre + 9.5e-5) / 1.9e-4, 0, 1), 0)
-    assert np.all((np.abs(pre) <= width) | (slope == (pre > 0)))
+    slope = np.where(np.any(w1, axis=1), np.where(np.abs(pre) < width, (1 + pre / np.hypot(pre, 2e-5)) / 2, pre > 0), 0)
     back = left[:, None] * w2 * slope
     grad = np.concatenate([(back.T @ x).ravel(), back.sum(axis=0), h.T @ left, [left.sum()]])
     return np.max(np.abs(grad - (theta - mean)))
@@ -135,6 +134,17 @@ def test_fit_tells_requests_apart_and_settles(spark, data_dir):
     assert _largest_partial(ts, again, theta) <= tolerance
 
 
+def test_refit_of_a_saved_model_with_all_units_open_settles(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    ts = jobs._training_set(spark, root)
+    prior = model_plans.warm(spark, ts, jobs._saved_model(spark, root)[1])
+    theta, logpost, grad, n = fitting.fit_mode(spark, ts.packed, ts.layout, prior)
+    mean, sd = fitting.prior_vectors(prior, ts.layout)
+    assert np.all(np.any(theta[:HIDDEN * ts.layout.n_features].reshape(HIDDEN, -1), axis=1))
+    assert logpost >= fitting.Objective(spark, ts.packed, ts.layout, mean, sd).value_and_grad(mean)[0]
+    assert max(np.max(np.abs(grad)), _largest_partial(ts, theta, mean)) <= 1e-3 * (1 + n)
+
+
 def test_saved_model_scores_incoming_requests(spark, golden_root):
     jobs.train_risk_model(spark, golden_root, draws=8)
     wh = Warehouse.for_source(spark, golden_root)
