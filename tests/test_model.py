@@ -194,3 +194,25 @@ def test_failures_are_recorded_once(spark, golden_root):
     assert failures.recorded(spark, wh).count() == 1
     seen = failures.with_failures(spark, wh, jobs.typed_table(spark, golden_root, "errors"))
     assert seen.where("message = 'scoring failed: bad_date request 13' and error_id < 0").count() == 1
+
+
+def test_fitted_draws_score_as_their_weight_table(spark):
+    from sentinelle.model.forward import summarise, summarise_draws
+    from sentinelle.model.layout import Layout
+    from sentinelle.model.store import fitted_network, weight_table
+
+    layout = Layout(2, 1, 0.0, 0.0)
+    rng = np.random.default_rng(5)
+    theta, samples = 0.3 * rng.standard_normal(layout.n_params), 0.3 * rng.standard_normal((6, HIDDEN + 1))
+    names = spark.createDataFrame([(i, "dense", f"input {i}") for i in range(layout.n_features)], "feature int, kind string, name string")
+    features = spark.createDataFrame([(1, 0, 0.5), (1, 3, 7.0), (2, 2, 1.0)], "request_id long, feature int, value double")
+    requests = spark.createDataFrame([(1,), (2,), (3,)], "request_id long")
+    network = fitted_network(spark, theta, samples, layout)
+    # The first layer that all draws share is held once.
+    assert network.first.count() == layout.n_features
+    weights = weight_table(spark, theta, samples, layout, names).where("draw > 0")
+    found, expected = ({r["request_id"]: list(r)[1:] for r in scores.collect()} for scores in (
+        summarise(requests, features, network, layout), summarise_draws(requests, features, weights, names, layout)))
+    assert sorted(found) == [1, 2, 3]
+    for request, values in expected.items():
+        assert found[request] == pytest.approx(values, rel=1e-9)
