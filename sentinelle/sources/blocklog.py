@@ -132,9 +132,13 @@ def format_all(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_blocks(blocks: DataFrame, path: str) -> None:
-    """Write one folder of UTF-8 text files per source (``<path>/source=<name>/``)."""
-    blocks.select("source", F.regexp_replace("block", r"\n$", "").alias("value")).write.mode(
-        "overwrite").partitionBy("source").text(path)
+    """Write one folder of UTF-8 text files per source (``<path>/source=<name>/``).
+
+    Each source is written by itself, so no task has to sort its records by source.
+    """
+    for source in BLOCK_LABELS:
+        blocks.where(F.col("source") == source).select(F.regexp_replace("block", r"\n$", "").alias("value")).write.mode(
+            "overwrite").text(f"{path}/source={source}")
 
 
 def read_block_files(spark: SparkSession, path: str) -> DataFrame:
