@@ -1,8 +1,11 @@
 """Results do not depend on how many partitions the shuffles use."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentinelle import jobs
+from sentinelle.operators.tfidf import term_counts
+from sentinelle.session import configure
 
 from .compare import multiset
 
@@ -20,3 +23,19 @@ def test_same_rows_with_other_partition_counts(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_large_shuffles_get_more_partitions(spark):
+    """A task's share of the term counts does not grow with the table."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        spark.conf.set(size, "1m")
+        configure(spark)
+        tokens = spark.range(400_000).select("id", F.array(F.sha1(F.col("id").cast("string"))).alias("tokens"))
+        assert term_counts(tokens, "id").rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.unset(size)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        configure(spark)
