@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sentinelle import jobs
 from sentinelle.operators.tfidf import term_counts
-from sentinelle.session import configure
+from sentinelle.session import PARTITION_SIZE, configure
 
 from .compare import multiset
 
@@ -39,3 +39,19 @@ def test_large_shuffles_get_more_partitions(spark):
         spark.conf.unset(size)
         spark.conf.set("spark.sql.shuffle.partitions", before)
         configure(spark)
+
+
+def test_merged_partitions_stay_small(spark):
+    """Partitions are merged up to a few megabytes, also where there are fewer cores than that gives."""
+    first = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(PARTITION_SIZE, None)
+    try:
+        spark.conf.unset(PARTITION_SIZE)
+        spark.conf.set(first, "false")
+        configure(spark)
+        tokens = spark.range(600_000).select("id", F.array(F.sha1(F.col("id").cast("string"))).alias("tokens"))
+        assert term_counts(tokens, "id").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(first)
+        if before:
+            spark.conf.set(PARTITION_SIZE, before)
