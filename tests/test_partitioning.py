@@ -55,3 +55,9 @@ def test_merged_partitions_stay_small(spark):
         spark.conf.unset(first)
         if before:
             spark.conf.set(PARTITION_SIZE, before)
+
+
+def test_documents_are_shuffled_before_they_are_split_into_terms(spark):
+    tokens = spark.range(10).select("id", F.array(F.lit("a"), F.lit("b")).alias("tokens"))
+    plan = term_counts(tokens, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
