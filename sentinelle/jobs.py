training_features: type the request, error and activity logs once

Symptom: training_features spent most of its CPU time on parsing the same log lines again for every step that reads them.
Evidence: A profile by stage showed 7 scans that type the request log and 2 each that type the activity and error logs; the two of the activity log alone took 46 of about 120 task seconds.
Fix: The columns that several steps read are typed once, written to the shared folder and read from there by the encoders and the features.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1806 -> 1337 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.26 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7928 -> 5279 s, shuffle 6.28 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 7.67 GB, longest task 90 -> 103 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1614 -> 1234 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.19 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -18,6 +18,7 @@ from .functions.decode import SERVICE_LEVELS
 from .operators import context, impact, joins, labels, reports, tfidf, trends
 from .operators.indexing import sequential_index
 from .functions.model_math import log_factorial
+from .llm.storage import written
 from .model import fit as fitting
 from .model import priors
 from .model.features import request_features
@@ -368,6 +369,9 @@ def fit_model_encoders(spark: SparkSession, root: str) -> DataFrame:
 def training_features(spark: SparkSession, root: str) -> DataFrame:
     """Sparse input vectors of every training request, with freshly fitted encoders."""
     req, err, act, inv, users = _model_tables(spark, root)
+    # Several steps read these logs.  Typing them takes longer than those steps, so it is done once.
+    req, err, act = (written(log, name) for log, name in (
+        (req, "typed-requests"), (err.select("username", "ts"), "typed-errors"), (act.select("ts"), "typed-activity")))
     enc = model_plans.fit_encoders(req, err, act, inv, users).checkpoint()
     layout = read_layout(enc)
     return request_features(req, enc, layout, labels.error_users(err))

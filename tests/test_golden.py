@@ -11,6 +11,7 @@ from sentinelle.model.layout import feature_names, read_layout
 from sentinelle.model.features import request_features
 from sentinelle.operators import labels
 from sentinelle.plans import model as model_plans
+from sentinelle.sources.schemas import RAW_SCHEMAS
 from sentinelle.sources.tables import Sources
 
 from .golden import write_golden
@@ -103,6 +104,25 @@ def test_layout_and_forward_pass(spark, root):
     assert ll["n"] == 1 and math.isclose(ll["loglik"], -1.733253, abs_tol=1e-6)
 
 
+def test_training_features_type_the_logs_once(spark):
+    root = write_golden(spark)
+    # Made-up odd requests: a repeated id, no user and no text, no valid date.
+    odd = [(4, "ghost", "factures", "03-03-2024 07:00:00"), (5, None, None, "03-03-2024 05:00:00"), (6, "bob", "accès", "soon")]
+    spark.createDataFrame(odd, RAW_SCHEMAS["request_log"]).write.mode("append").parquet(f"{root}/request_log.parquet")
+    found = jobs.training_features(spark, root)
+    assert not [f for f in found.inputFiles() if f"{root}/" in f]
+
+    src = Sources(spark, root)
+    enc = model_plans.fit_encoders(src.requests, src.errors, src.activity, src.invoices, src.users)
+    expected = request_features(src.requests, enc, read_layout(enc), labels.error_users(src.errors))
+
+    def values(df):
+        return sorted((r["request_id"], r["feature"], round(r["value"], 9)) for r in df.collect())
+
+    assert values(found) == values(expected)
+    assert [v for i, _, v in values(found) if i == 5] == [5.0, 2.0, 2.5]
+
+
 def test_busy_second_split_gives_every_pair_once(spark):
     from sentinelle.operators.joins import same_second_pairs
 
