training_features: write the typed logs whole, so tasks read no more rows than before

Symptom: Since the typed logs are written once, training_features read narrow copies of the activity and error logs. On very large logs a task would get more of their rows at a time, and count them in more memory, than when it read the raw log.
Evidence: Spark sizes a task's share by bytes of file, and the narrow copies had fewer bytes a row than the raw logs. The copies with all typed columns have at least as many. The extra memory was not measured on logs of that size.
Fix: All typed columns are written; each step still reads only those it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1806 -> 1337 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.26 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7928 -> 5279 s, shuffle 6.28 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 7.67 GB, longest task 90 -> 103 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1614 -> 1234 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.19 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -370,8 +370,8 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
     """Sparse input vectors of every training request, with freshly fitted encoders."""
     req, err, act, inv, users = _model_tables(spark, root)
     # Several steps read these logs.  Typing them takes longer than those steps, so it is done once.
-    req, err, act = (written(log, name) for log, name in (
-        (req, "typed-requests"), (err.select("username", "ts"), "typed-errors"), (act.select("ts"), "typed-activity")))
+    # Rows are written whole: of narrower ones, a task would read many more at a time and need more memory.
+    req, err, act = (written(log, "typed-log") for log in (req, err, act))
     enc = model_plans.fit_encoders(req, err, act, inv, users).checkpoint()
     layout = read_layout(enc)
     return request_features(req, enc, layout, labels.error_users(err))
